@@ -217,3 +217,272 @@ def etl_restart_after_failure(spark: SparkSession, base: str) -> DataFrame:
     """Rerun the whole job over whatever an earlier, possibly interrupted,
     run left behind; every table is replaced whole."""
     return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"))
+
+
+# --------------------------------------------------------------- reports
+
+from lendwatch.plans import approximate, complaints, models, portfolio, reports  # noqa: E402
+
+
+def dataset_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and columns of each raw input."""
+    return reports.dataset_inventory(_inputs(spark, base))
+
+
+def missing_value_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Missing share of every raw column."""
+    return reports.missing_value_profile(_inputs(spark, base))
+
+
+def schema_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Column names and types of the raw inputs."""
+    return reports.schema_profile(spark, _inputs(spark, base))
+
+
+def input_date_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed range and failures of every raw date column."""
+    return reports.input_date_ranges(_inputs(spark, base))
+
+
+def loan_status_top10(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most frequent loan statuses."""
+    return reports.loan_status_top10(_inputs(spark, base).loans)
+
+
+def emp_length_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of every employment length."""
+    return reports.emp_length_counts(_inputs(spark, base).loans)
+
+
+def grade_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of every raw grade label."""
+    return reports.grade_counts(_inputs(spark, base).loans)
+
+
+def complaint_product_top10(spark: SparkSession, base: str) -> DataFrame:
+    """Ten most frequent raw products."""
+    return reports.complaint_product_top10(_inputs(spark, base).complaints)
+
+
+def interest_rate_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Summary statistics of the raw interest rate."""
+    return reports.interest_rate_summary(_inputs(spark, base).loans)
+
+
+def income_missing_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of loans without a usable income."""
+    return reports.income_missing_share(_inputs(spark, base).loans)
+
+
+def macro_window_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Macro observations in the reference quarter."""
+    return reports.macro_window_coverage(_inputs(spark, base))
+
+
+def macro_debug_report(spark: SparkSession, base: str) -> DataFrame:
+    """Range, completeness and window coverage per macro series."""
+    return reports.macro_debug_report(_inputs(spark, base))
+
+
+def macro_join_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Missing share of each aligned macro column."""
+    return reports.macro_join_coverage(macro_monthly_build(spark, base))
+
+
+def fact_loans_macro_null_check(spark: SparkSession, base: str) -> DataFrame:
+    """Share of loans without macro values."""
+    return reports.fact_loans_macro_null_check(_fact_loans(spark, base))
+
+
+def loan_input_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Checks of the raw loan book."""
+    return reports.loan_input_validation(_inputs(spark, base).loans)
+
+
+def complaint_input_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Checks of the raw complaint feed."""
+    return reports.complaint_input_validation(_inputs(spark, base).complaints)
+
+
+def exploration_report(spark: SparkSession, base: str) -> DataFrame:
+    """All pre-modelling profiles in one table."""
+    return reports.exploration_report(spark, _inputs(spark, base))
+
+
+# ------------------------------------------------------------ complaints
+
+def _processed_complaints(spark: SparkSession, base: str) -> DataFrame:
+    return etl.complaints_processed(_inputs(spark, base).complaints)
+
+
+def _current(spark: SparkSession, base: str) -> DataFrame:
+    return complaints.current_complaints(_processed_complaints(spark, base))
+
+
+def complaints_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Current version of every complaint."""
+    return _current(spark, base)
+
+
+def complaints_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the feed one publication day at a time; per-day counts."""
+    state = shared_path(spark, "complaint_merge", complaints.state_key(base))
+    return complaints.ComplaintMerger(spark, state).merge(_processed_complaints(spark, base))
+
+
+def complaint_late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Late publication per month of receipt."""
+    return complaints.late_arrival_report(_processed_complaints(spark, base))
+
+
+def complaint_version_report(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints published more than once."""
+    return complaints.version_report(_inputs(spark, base).complaints)
+
+
+def company_response_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Per-company response shares."""
+    return complaints.response_scorecard(_current(spark, base))
+
+
+def company_complaint_spike_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Company-months with a complaint spike."""
+    return complaints.spike_alerts(_current(spark, base))
+
+
+def company_top10_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Top companies per month of receipt."""
+    return complaints.company_top_by_month(_current(spark, base))
+
+
+def complaint_handling_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt-to-forwarding days per product."""
+    return complaints.handling_lag(_current(spark, base))
+
+
+def complaint_channel_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Submission channel shares per year."""
+    return complaints.channel_mix(_current(spark, base))
+
+
+def complaint_issue_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Top issues per product."""
+    return complaints.issue_ranking(_current(spark, base))
+
+
+def complaint_state_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints per state and month."""
+    return complaints.state_monthly(_current(spark, base))
+
+
+def narrative_term_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Most frequent narrative words per product."""
+    return complaints.narrative_terms(_current(spark, base))
+
+
+def complaints_ewma_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Exponentially smoothed monthly complaint volume."""
+    from lendwatch.operators.timeseries import ewma
+    monthly = etl.fact_complaints_monthly(_processed_complaints(spark, base))
+    return ewma(monthly, "complaints_count", 0.3).select("month_start", "complaints_count", "ewma")
+
+
+# ------------------------------------------------------------- portfolio
+
+def _processed_loans(spark: SparkSession, base: str) -> DataFrame:
+    return etl.loans_processed(_inputs(spark, base))
+
+
+def duplicate_loan_report(spark: SparkSession, base: str) -> DataFrame:
+    """Loans delivered more than once."""
+    loans = _inputs(spark, base).loans
+    return loans.groupBy("loan_id").agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+
+
+def vintage_charge_off_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Charge-off rate by vintage and grade."""
+    return portfolio.vintage_charge_off_rates(_processed_loans(spark, base))
+
+
+def loan_status_mix_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Loans, exposure and balance per month and status."""
+    return portfolio.loan_status_mix_monthly(_processed_loans(spark, base))
+
+
+def exposure_concentration_hhi(spark: SparkSession, base: str) -> DataFrame:
+    """Herfindahl concentration of exposure per year."""
+    return portfolio.exposure_concentration_hhi(_processed_loans(spark, base))
+
+
+def state_risk_complaint_overlay(spark: SparkSession, base: str) -> DataFrame:
+    """Loan risk beside complaint volume per state and year."""
+    return portfolio.state_risk_complaint_overlay(_processed_loans(spark, base), _current(spark, base))
+
+
+def risk_macro_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of high-risk share with the macro series."""
+    return portfolio.risk_macro_correlation(portfolio_monthly_view(spark, base))
+
+
+def rate_outlier_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Loans with a rate far from their sub-grade's."""
+    return portfolio.rate_outliers(_processed_loans(spark, base))
+
+
+def segment_exposure_by_dim(spark: SparkSession, base: str) -> DataFrame:
+    """Exposure per borrower segment id."""
+    loans = _processed_loans(spark, base)
+    return portfolio.segment_exposure_by_dim(loans, etl.dim_borrower_segment(loans), etl.BORROWER_ATTRS)
+
+
+def product_exposure_by_dim(spark: SparkSession, base: str) -> DataFrame:
+    """Exposure and charge-offs per loan product id."""
+    loans = _processed_loans(spark, base)
+    return portfolio.product_exposure_by_dim(loans, etl.dim_loan_product(loans), etl.PRODUCT_ATTRS)
+
+
+# ----------------------------------------------------------- approximate
+
+def approx_income_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate income quartiles."""
+    return approximate.approx_income_quantiles(etl.guarded_loans(_inputs(spark, base).loans))
+
+
+def approx_distinct_companies_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct companies per month."""
+    return approximate.approx_distinct_companies_monthly(_processed_complaints(spark, base))
+
+
+def approx_complaint_heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
+    """Companies with at least 1% of complaint rows."""
+    return approximate.approx_complaint_heavy_hitters(_inputs(spark, base).complaints)
+
+
+def approx_rate_percentiles_by_grade(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate rate percentiles per clean grade."""
+    return approximate.approx_rate_percentiles_by_grade(_processed_loans(spark, base))
+
+
+# ---------------------------------------------------------------- models
+
+def charge_off_model(spark: SparkSession, base: str) -> DataFrame:
+    """Charge-off probability of every loan."""
+    scores, _ = models.charge_off_model(_processed_loans(spark, base))
+    return scores
+
+
+def complaint_product_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted product of every complaint with a narrative."""
+    predictions, _ = models.complaint_product_classifier(_current(spark, base))
+    return predictions
+
+
+def borrower_kmeans_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Data-driven borrower segments."""
+    return models.borrower_kmeans_segments(_processed_loans(spark, base))
+
+
+def complaint_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next months of complaint volume per product."""
+    by_product = etl.fact_complaints_by_product_month(_processed_complaints(spark, base))
+    return models.complaint_volume_forecast(by_product)
