@@ -486,3 +486,96 @@ def complaint_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next months of complaint volume per product."""
     by_product = etl.fact_complaints_by_product_month(_processed_complaints(spark, base))
     return models.complaint_volume_forecast(by_product)
+
+
+# ------------------------------------------------------ star and exports
+
+from lendwatch.sources.csv import csv_sink, read_export  # noqa: E402
+from lendwatch.sources.sinks import replace_table, write_partitioned  # noqa: E402
+
+STAR_DATABASE = "lendwatch_star"
+
+
+def _counts_frame(spark: SparkSession, counts: dict, key: str) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), f"{key} string, row_count bigint")
+
+
+def star_schema_load(spark: SparkSession, base: str) -> DataFrame:
+    """Create the analytics database and load the seven star tables."""
+    tables = pipeline.build_tables(_inputs(spark, base))
+    counts = star.save_star_schema(spark, tables, STAR_DATABASE, shared_path(spark, "warehouse", STAR_DATABASE))
+    return _counts_frame(spark, counts, "table_name")
+
+
+def reporting_views_register(spark: SparkSession, base: str) -> DataFrame:
+    """Load the star tables, then create or replace the five views."""
+    star_schema_load(spark, base)
+    return _counts_frame(spark, star.register_views(spark, STAR_DATABASE), "view_name")
+
+
+def star_constraint_check(spark: SparkSession, base: str) -> DataFrame:
+    """Key and text-length violations of the typed star tables."""
+    tables = star.typed_star(pipeline.build_tables(_inputs(spark, base)))
+    return star.constraint_violations(tables)
+
+
+def analytics_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the ten ETL tables as headed CSV folders below the shared folder."""
+    out = shared_path(spark, "export")
+    tables = pipeline.build_tables(_inputs(spark, base))
+    counts = {}
+    for name in pipeline.ETL_TABLES:
+        path = f"{out}/{name}"
+        df = tables[name]
+        from lendwatch.sources.csv import CSV_WRITE_OPTIONS
+        replace_table(df, path, fmt="csv", options=CSV_WRITE_OPTIONS)
+        counts[name] = read_export(spark, path, df.schema).count()
+    return _counts_frame(spark, counts, "table_name")
+
+
+def fact_loans_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
+    """Write the loan fact partitioned by issue month and report the rows
+    of each partition as read back."""
+    path = shared_path(spark, "layout", "fact_loans")
+    write_partitioned(_fact_loans(spark, base), path, "issue_month_start", ["loan_purpose", "grade", "loan_status"])
+    back = spark.read.parquet(path)
+    return back.groupBy("issue_month_start").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# ------------------------------------------------------------- streaming
+
+from lendwatch.sources.tables import COMPLAINTS, table_path  # noqa: E402
+from lendwatch.streaming import complaints as streams  # noqa: E402
+
+
+def _stream_dir(spark: SparkSession, base: str, *parts: str) -> str:
+    return shared_path(spark, "stream", complaints.state_key(base), *parts)
+
+
+def complaints_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the feed into the processed complaint table."""
+    ensure_checkpoint_dir(spark)
+    table = _stream_dir(spark, base, "complaints_processed")
+    q = streams.start_ingest(spark, table_path(base, COMPLAINTS), table, _stream_dir(spark, base, "ckpt_ingest"))
+    streams.run_to_end(q)
+    return spark.read.parquet(table)
+
+
+def complaints_stream_monthly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly complaint counts kept up to date from the stream."""
+    ensure_checkpoint_dir(spark)
+    table = _stream_dir(spark, base, "fact_complaints_monthly")
+    q = streams.start_monthly_counts(spark, table_path(base, COMPLAINTS), table,
+                                     _stream_dir(spark, base, "ckpt_monthly"))
+    streams.run_to_end(q)
+    return spark.read.parquet(table)
+
+
+def complaints_stream_current_state(spark: SparkSession, base: str) -> DataFrame:
+    """Current version of each complaint kept up to date from the stream."""
+    ensure_checkpoint_dir(spark)
+    table = _stream_dir(spark, base, "complaints_current")
+    q = streams.start_current_state(spark, table_path(base, COMPLAINTS), table,
+                                    _stream_dir(spark, base, "ckpt_current"))
+    streams.run_to_end(q)
+    return streams.read_current(spark, table)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from lendwatch.sources.sinks import replace_table
+
 # Declared schema of each analytics table, in declared column order.
 STAR_SCHEMAS: dict[str, str] = {
     "dim_time": "month_start date, year int, month int, quarter string",
@@ -94,25 +96,54 @@ def typed_star(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def save_star_schema(spark: SparkSession, tables: Mapping[str, DataFrame], database: str,
-                     location: str | None = None) -> dict[str, int]:
+                     location: str) -> dict[str, int]:
     """Create ``database`` if absent, then drop and recreate each star table
-    loaded by name into its declared types. Returns row counts."""
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
+    loaded by name into its declared types. Data goes to
+    ``<location>/<table>`` through an atomic replacement, then the catalog
+    entry is recreated over it. Returns each table's row count."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     counts = {}
     for name in STAR_TABLES:
         if name not in tables:
             continue
-        typed = typed_load(tables[name], star_schema(name))
-        if name == "fact_loans":
-            typed = typed.drop("loan_id")
-        full = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        typed.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        schema = star_schema(name)
+        typed = typed_load(tables[name], schema).select(*[f.name for f in schema.fields])
+        path = f"{location.rstrip('/')}/{name}"
+        replace_table(typed, path)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
         counts[name] = spark.table(f"{database}.{name}").count()
     return counts
 
 
+def register_views(spark: SparkSession, database: str) -> dict[str, int]:
+    """Create or replace the five reporting views over the star tables of
+    ``database`` as session views, returning each view's row count.
+
+    The views are DataFrame plans over the catalog tables; the tables are
+    refreshed first so a reload is picked up."""
+    from lendwatch.plans import views
+
+    for name in STAR_TABLES:
+        spark.catalog.refreshTable(f"{database}.{name}")
+
+    def t(name: str) -> DataFrame:
+        return spark.table(f"{database}.{name}")
+
+    defs = {
+        "vw_portfolio_monthly": views.portfolio_monthly(t("fact_loans"), t("fact_macro_monthly")),
+        "vw_risk_by_segment": views.risk_by_segment(t("fact_loans")),
+        "vw_risk_by_product": views.risk_by_product(t("fact_loans")),
+        "vw_complaints_monthly": views.complaints_monthly(t("fact_complaints_monthly")),
+        "vw_complaints_product_month": views.complaints_product_month(t("fact_complaints_by_product_month")),
+    }
+    counts = {}
+    for name, df in defs.items():
+        df.createOrReplaceTempView(name)
+        counts[name] = spark.table(name).count()
+    return counts
+
+
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, check_name, violations)`` for every failing check:
     NULL keys, duplicated keys and text longer than its declared length.

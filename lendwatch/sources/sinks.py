@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,6 +22,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def hidden_sibling(path: str, suffix: str) -> str:
+    """``<parent>/.<name>.<suffix>``: a sibling that Spark's file listing
+    skips (names starting with a dot are hidden)."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{name}.{suffix}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -30,14 +38,14 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=N
                   options: dict | None = None) -> None:
     """Write ``df`` as the complete new content of ``path``.
 
-    The rows go to ``<path>.staging-<id>``; once that job has committed, the
+    The rows go to a hidden sibling folder ``.<name>.staging-<id>``; once that job has committed, the
     old folder is renamed aside, the staging folder renamed into place and
     the old folder deleted. Readers never see a mix of versions; a crash
     leaves either the old or the new table, plus a staging folder that the
     next run ignores. Rerunning on unchanged input gives the same rows."""
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{token}"
+    staging = hidden_sibling(path, f"staging-{token}")
     writer = df.write.mode("overwrite").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -47,7 +55,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=N
 
     fs, target, jvm = _fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{token}")
+    retired = jvm.org.apache.hadoop.fs.Path(hidden_sibling(path, f"retired-{token}"))
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -67,8 +75,10 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: l
     """Write ``df`` partitioned by ``partition_col`` with rows sorted inside
     each partition folder, replacing any earlier layout as a whole.
 
-    Rows are first hash-repartitioned on the partition column so each output
-    folder is written by few tasks, then sorted within the task, which gives
-    files with tight min/max statistics on the sort columns."""
-    laid_out = df.repartition(partition_col).sortWithinPartitions(partition_col, *sort_cols)
+    Rows are range-partitioned on the partition column and the sort columns
+    together, so one large month is split over several tasks instead of
+    landing in one, and each task writes rows already in sort order, which
+    gives files with tight min/max statistics on the sort columns."""
+    keys = [F.col(partition_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in sort_cols]
+    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     replace_table(laid_out, path, fmt=fmt, partition_by=[partition_col])
