@@ -2,115 +2,117 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which one task must hold at the final merge. Here the
-exact answer is found in three distributed passes:
+exact answer comes from two distributed passes:
 
 1. per group: count, min, max and ``percentile_approx`` probes just below
-   and above each wanted quantile (bounded-memory sketches);
-2. per group and quantile: how many values fall below the lower probe and
-   between the probes -- this checks that the probes bracket the wanted
-   ranks; when the group is too small for the sketch guarantee the bracket
-   widens to the group's min and max, which is then a small group;
-3. the distinct values inside each bracket with their counts and a running
-   count, from which the order statistics are read and interpolated.
-
-Pass 3 sorts only the values inside a bracket, about ``4 n / accuracy``
-rows, so no task holds a whole large group. Results equal ``percentile``:
-linear interpolation between order statistics at position ``q (n - 1)``.
+   and above each wanted quantile. The sketch has bounded memory and rank
+   error ``n / accuracy``, so for a group of at least ``SMALL_FACTOR x
+   accuracy`` values the probes bracket the wanted order statistics;
+   smaller groups use their whole range as the bracket;
+2. per group and quantile: the number of values below the bracket, and the
+   distinct values inside it with their counts and a running count, from
+   which the order statistics are read and interpolated.
+
+Pass 2 sorts only the distinct values inside a bracket -- at most about
+``6 n / accuracy`` values for a large group, fewer than ``SMALL_FACTOR x
+accuracy`` for a small one -- so no task holds a whole large group.
+Results equal ``percentile``: linear interpolation between order
+statistics at position ``q (n - 1)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+# Groups smaller than this many times the accuracy are bracketed by their range.
+SMALL_FACTOR = 10
 
 
-def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Rows ``(*group_cols, q, value)`` for every group with at least one
-    non-NULL ``col``; groups with no value are absent."""
-    groups = list(group_cols)
-    qs = [float(q) for q in qs]
+def _brackets(vals: DataFrame, groups: list[str], qs: list[float], accuracy: int, whole_range: bool) -> DataFrame:
     eps = 1.0 / accuracy
-    vals = df.select(*[F.col(g) for g in groups], F.col(col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-
     probes = []
     for q in qs:
-        probes.extend([max(0.0, q - 2 * eps), min(1.0, q + 2 * eps)])
+        probes.extend([max(0.0, q - 3 * eps), min(1.0, q + 3 * eps)])
     stats = vals.groupBy(*groups).agg(
         F.count("_v").alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", F.array(*[F.lit(p) for p in probes]), accuracy).alias("_probe"),
     )
-    # One row per (group, quantile) with the wanted 0-based ranks.
-    qdf = stats.select(
-        *groups, "_n", "_min", "_max",
+    small = F.lit(True) if whole_range else (F.col("_n") < F.lit(SMALL_FACTOR * accuracy))
+    return stats.select(
+        *groups, "_n", "_min", "_max", "_probe",
         F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_k", "_q"),
-        "_probe",
     ).select(
-        *groups, "_n", "_min", "_max", "_k", "_q",
-        F.element_at("_probe", 2 * F.col("_k") + 1).alias("_lo"),
-        F.element_at("_probe", 2 * F.col("_k") + 2).alias("_hi"),
+        *groups, "_k", "_q",
         (F.col("_q") * (F.col("_n") - 1)).alias("_pos"),
-    ).withColumns({
-        "_r0": F.floor("_pos").cast("long"),
-        "_r1": F.ceil("_pos").cast("long"),
-    })
-
-    # Pass 2: count below and inside the probe bracket.
-    joined = vals.join(qdf.select(*groups, "_k", "_lo", "_hi"), on=groups, how="inner") if groups else \
-        vals.crossJoin(F.broadcast(qdf.select("_k", "_lo", "_hi")))
-    counts = joined.groupBy(*groups, "_k").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
-    )
-    checked = qdf.join(counts, on=[*groups, "_k"], how="inner")
-    ok = (F.col("_below") <= F.col("_r0")) & (F.col("_r1") < F.col("_below") + F.col("_inside"))
-    brackets = checked.select(
-        *groups, "_k", "_q", "_pos", "_r0", "_r1", "_n",
-        F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_blo"),
-        F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_bhi"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_offset"),
-    )
+        F.when(small, F.col("_min")).otherwise(F.element_at("_probe", 2 * F.col("_k") + 1)).alias("_lo"),
+        F.when(small, F.col("_max")).otherwise(F.element_at("_probe", 2 * F.col("_k") + 2)).alias("_hi"),
+    ).withColumns({"_r0": F.floor("_pos").cast("long"), "_r1": F.ceil("_pos").cast("long")})
 
-    # Pass 3: distinct values inside the bracket, with running counts.
-    inside = (
-        (vals.join(brackets, on=groups, how="inner") if groups else vals.crossJoin(F.broadcast(brackets)))
-        .where((F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi")))
-        .groupBy(*groups, "_k", "_v")
-        .agg(F.count("*").alias("_c"), F.first("_offset").alias("_offset"),
-             F.first("_r0").alias("_r0"), F.first("_r1").alias("_r1"))
-    )
-    w = Window.partitionBy(*groups, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("_cum", F.sum("_c").over(w) + F.col("_offset")).withColumn(
-        "_start", F.col("_cum") - F.col("_c")
-    )
-    # A value covers ranks [_start, _cum).
+
+def _select(vals: DataFrame, brackets: DataFrame, groups: list[str]) -> DataFrame:
+    joined = vals.join(brackets, on=groups, how="inner") if groups else vals.crossJoin(F.broadcast(brackets))
+    keys = [*groups, "_k", "_q", "_pos", "_r0", "_r1"]
+    # Rows below the bracket collapse into one row per key that sorts first;
+    # rows inside keep their value; rows above are dropped.
+    below = F.col("_v") < F.col("_lo")
+    kept = joined.where(F.col("_v") <= F.col("_hi")).select(
+        *keys, below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_v")).alias("_v"))
+    counted = kept.groupBy(*keys, "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(F.col("_below").desc(), F.col("_v").asc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).withColumn("_start", F.col("_cum") - F.col("_c"))
     covers0 = (F.col("_start") <= F.col("_r0")) & (F.col("_r0") < F.col("_cum"))
     covers1 = (F.col("_start") <= F.col("_r1")) & (F.col("_r1") < F.col("_cum"))
-    picked = ranked.groupBy(*groups, "_k").agg(
-        F.max(F.when(covers0, F.col("_v"))).alias("_v0"),
-        F.max(F.when(covers1, F.col("_v"))).alias("_v1"),
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(covers0 & ~F.col("_below"), F.col("_v"))).alias("_v0"),
+        F.max(F.when(covers1 & ~F.col("_below"), F.col("_v"))).alias("_v1"),
     )
-    out = brackets.join(picked, on=[*groups, "_k"], how="inner")
-    lower = F.col("_r0").cast("double")
-    upper = F.col("_r1").cast("double")
+    lower, upper = F.col("_r0").cast("double"), F.col("_r1").cast("double")
     value = F.when(F.col("_r0") == F.col("_r1"), F.col("_v0")).otherwise(
-        (upper - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - lower) * F.col("_v1")
-    )
-    return out.select(*groups, F.col("_q").alias("q"), value.alias("value"))
+        (upper - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - lower) * F.col("_v1"))
+    ok = F.col("_v0").isNotNull() & F.col("_v1").isNotNull()
+    return picked.select(*groups, F.col("_q").alias("q"), value.alias("value"), ok.alias("_ok"))
+
+
+def _values(df: DataFrame, col: str, groups: list[str]) -> DataFrame:
+    return df.select(*[F.col(g) for g in groups], F.col(col).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v"))
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Sequence[str] = (),
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Rows ``(*group_cols, q, value)`` for every group with at least one
+    non-NULL ``col``; groups with no value are absent."""
+    groups = list(group_cols)
+    vals = _values(df, col, groups)
+    return _select(vals, _brackets(vals, groups, [float(q) for q in qs], accuracy, False), groups).drop("_ok")
 
 
 def exact_quantile_list(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> list:
     """Whole-table quantiles as a Python list in the order of ``qs``; NULL
-    entries when the column has no value. Only ``len(qs)`` numbers reach the
-    driver."""
-    rows = exact_quantiles(df, col, qs, (), accuracy).collect()
+    entries when the column has no value. The value column is persisted for
+    the two passes; only ``len(qs)`` numbers reach the driver. Should a
+    sketch bracket ever miss, the affected quantiles are recomputed over
+    the whole range."""
+    qs = [float(q) for q in qs]
+    vals = _values(df, col, []).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    try:
+        # One row per quantile: materialised once, then broadcast as literals.
+        brackets = _brackets(vals, [], qs, accuracy, False)
+        fixed = spark.createDataFrame(brackets.collect(), brackets.schema)
+        rows = _select(vals, fixed, []).collect()
+        if len(rows) < len(fixed.collect()) or any(not r["_ok"] for r in rows):
+            wide = _brackets(vals, [], qs, accuracy, True)
+            rows = _select(vals, spark.createDataFrame(wide.collect(), wide.schema), []).collect()
+    finally:
+        vals.unpersist()
     found = {round(r["q"], 12): r["value"] for r in rows}
-    return [found.get(round(float(q), 12)) for q in qs]
+    return [found.get(round(q, 12)) for q in qs]
