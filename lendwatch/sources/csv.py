@@ -83,7 +83,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         "multiLine": "true",
         "escape": '"',
         "quote": '"',
-        "nullValue": "",
+        # An unquoted empty field is NULL and a quoted one the empty string:
+        # the parser hands back the null marker for the first, so the marker
+        # must differ from the empty string.
+        "nullValue": "\u0000",
         "emptyValue": "",
         "dateFormat": "yyyy-MM-dd",
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
