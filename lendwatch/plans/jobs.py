@@ -315,8 +315,14 @@ def _processed_complaints(spark: SparkSession, base: str) -> DataFrame:
     return etl.complaints_processed(_inputs(spark, base).complaints)
 
 
-def _current(spark: SparkSession, base: str) -> DataFrame:
-    return complaints.current_complaints(_processed_complaints(spark, base))
+def _current(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    """Current complaint versions; with ``columns``, only those columns are
+    read and shuffled."""
+    processed = _processed_complaints(spark, base)
+    if columns is None:
+        return complaints.current_complaints(processed)
+    from lendwatch.operators.upsert import latest_version_columns
+    return latest_version_columns(processed, columns)
 
 
 def complaints_current_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -342,42 +348,45 @@ def complaint_version_report(spark: SparkSession, base: str) -> DataFrame:
 
 def company_response_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Per-company response shares."""
-    return complaints.response_scorecard(_current(spark, base))
+    return complaints.response_scorecard(
+        _current(spark, base, ["company", "timely_response", "company_response"]))
 
 
 def company_complaint_spike_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Company-months with a complaint spike."""
-    return complaints.spike_alerts(_current(spark, base))
+    return complaints.spike_alerts(_current(spark, base, ["company", "date_received"]))
 
 
 def company_top10_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Top companies per month of receipt."""
-    return complaints.company_top_by_month(_current(spark, base))
+    return complaints.company_top_by_month(_current(spark, base, ["company", "date_received"]))
 
 
 def complaint_handling_lag(spark: SparkSession, base: str) -> DataFrame:
     """Receipt-to-forwarding days per product."""
-    return complaints.handling_lag(_current(spark, base))
+    return complaints.handling_lag(
+        _current(spark, base, ["product", "date_received", "date_sent_to_company"]))
 
 
 def complaint_channel_mix(spark: SparkSession, base: str) -> DataFrame:
     """Submission channel shares per year."""
-    return complaints.channel_mix(_current(spark, base))
+    return complaints.channel_mix(_current(spark, base, ["date_received", "submitted_via"]))
 
 
 def complaint_issue_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Top issues per product."""
-    return complaints.issue_ranking(_current(spark, base))
+    return complaints.issue_ranking(_current(spark, base, ["product", "issue"]))
 
 
 def complaint_state_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per state and month."""
-    return complaints.state_monthly(_current(spark, base))
+    return complaints.state_monthly(
+        _current(spark, base, ["state", "date_received", "complaint_narrative"]))
 
 
 def narrative_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Most frequent narrative words per product."""
-    return complaints.narrative_terms(_current(spark, base))
+    return complaints.narrative_terms(_current(spark, base, ["product", "complaint_narrative"]))
 
 
 def complaints_ewma_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -416,7 +425,8 @@ def exposure_concentration_hhi(spark: SparkSession, base: str) -> DataFrame:
 
 def state_risk_complaint_overlay(spark: SparkSession, base: str) -> DataFrame:
     """Loan risk beside complaint volume per state and year."""
-    return portfolio.state_risk_complaint_overlay(_processed_loans(spark, base), _current(spark, base))
+    return portfolio.state_risk_complaint_overlay(
+        _processed_loans(spark, base), _current(spark, base, ["state", "date_received"]))
 
 
 def risk_macro_correlation(spark: SparkSession, base: str) -> DataFrame:
@@ -473,7 +483,8 @@ def charge_off_model(spark: SparkSession, base: str) -> DataFrame:
 
 def complaint_product_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Predicted product of every complaint with a narrative."""
-    predictions, _ = models.complaint_product_classifier(_current(spark, base))
+    predictions, _ = models.complaint_product_classifier(
+        _current(spark, base, ["product", "complaint_narrative"]))
     return predictions
 
 
