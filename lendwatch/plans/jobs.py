@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.plans import dashboards, etl, pipeline, star, views
+from lendwatch.plans import approximate, complaints, dashboards, etl, models, pipeline, portfolio, reports, star, views
+from lendwatch.sources.csv import CSV_WRITE_OPTIONS, read_export
+from lendwatch.sources.sinks import replace_table, write_partitioned
+from lendwatch.sources.tables import COMPLAINTS, table_path
+from lendwatch.streaming import complaints as streams
 from lendwatch.session import ensure_checkpoint_dir, shared_path
 from lendwatch.sources.tables import read_raw_inputs
 
@@ -221,8 +225,6 @@ def etl_restart_after_failure(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------- reports
 
-from lendwatch.plans import approximate, complaints, models, portfolio, reports  # noqa: E402
-
 
 def dataset_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Rows and columns of each raw input."""
@@ -275,7 +277,7 @@ def income_missing_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def macro_window_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """Macro observations in the reference quarter."""
+    """Macro observations in the default window, 2018 Q1."""
     return reports.macro_window_coverage(_inputs(spark, base))
 
 
@@ -501,8 +503,6 @@ def complaint_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------ star and exports
 
-from lendwatch.sources.csv import csv_sink, read_export  # noqa: E402
-from lendwatch.sources.sinks import replace_table, write_partitioned  # noqa: E402
 
 STAR_DATABASE = "lendwatch_star"
 
@@ -538,7 +538,6 @@ def analytics_csv_export(spark: SparkSession, base: str) -> DataFrame:
     for name in pipeline.ETL_TABLES:
         path = f"{out}/{name}"
         df = tables[name]
-        from lendwatch.sources.csv import CSV_WRITE_OPTIONS
         replace_table(df, path, fmt="csv", options=CSV_WRITE_OPTIONS)
         counts[name] = read_export(spark, path, df.schema).count()
     return _counts_frame(spark, counts, "table_name")
@@ -555,9 +554,6 @@ def fact_loans_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- streaming
 
-from lendwatch.sources.tables import COMPLAINTS, table_path  # noqa: E402
-from lendwatch.streaming import complaints as streams  # noqa: E402
-
 
 def _stream_dir(spark: SparkSession, base: str, *parts: str) -> str:
     return shared_path(spark, "stream", complaints.state_key(base), *parts)

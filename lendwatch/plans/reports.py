@@ -24,8 +24,8 @@ from lendwatch.operators.ranking import top_k
 from lendwatch.plans import etl
 from lendwatch.sources.tables import CPI, DFF, MACRO_VALUE_COLUMNS, RAW_TABLES, UNRATE, RawInputs
 
-# The quarter the macro coverage check looks at by default: 2018 Q1.
-REFERENCE_WINDOW = (date(2018, 1, 1), date(2018, 3, 31))
+# The quarter the macro coverage checks look at by default: 2018 Q1.
+DEFAULT_WINDOW = (date(2018, 1, 1), date(2018, 3, 31))
 
 # Series labels in reports, by raw table.
 SERIES_LABELS = {UNRATE: "UNRATE", CPI: "CPALTT01USM657N", DFF: "DFF"}
@@ -133,7 +133,7 @@ def income_missing_share(loans: DataFrame) -> DataFrame:
     )
 
 
-def macro_window_coverage(inputs: RawInputs, lo: date = REFERENCE_WINDOW[0], hi: date = REFERENCE_WINDOW[1]) -> DataFrame:
+def macro_window_coverage(inputs: RawInputs, lo: date = DEFAULT_WINDOW[0], hi: date = DEFAULT_WINDOW[1]) -> DataFrame:
     """Macro observations whose date lies in ``lo..hi`` (inclusive)."""
     parts = []
     for name, df in ((UNRATE, inputs.unrate), (CPI, inputs.cpi), (DFF, inputs.dff)):
@@ -146,7 +146,7 @@ def macro_window_coverage(inputs: RawInputs, lo: date = REFERENCE_WINDOW[0], hi:
     return _union(parts)
 
 
-def macro_debug_report(inputs: RawInputs, lo: date = REFERENCE_WINDOW[0], hi: date = REFERENCE_WINDOW[1]) -> DataFrame:
+def macro_debug_report(inputs: RawInputs, lo: date = DEFAULT_WINDOW[0], hi: date = DEFAULT_WINDOW[1]) -> DataFrame:
     """Per series: rows, date range, completeness and rows in the window."""
     parts = []
     for name, df in ((UNRATE, inputs.unrate), (CPI, inputs.cpi), (DFF, inputs.dff)):
