@@ -269,20 +269,22 @@ def narrative_terms(current: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of the narratives of each product.
 
     Words are maximal runs of Unicode letters, lower-cased; redaction runs
-    of only ``x`` are dropped. Occurrences and document counts are two
-    grouped counts over (product, word), each combined map-side before the
-    shuffle, so the ranking window sees one row per word of a product."""
+    of only ``x`` are dropped. Each narrative's words are sorted in-row, so
+    a word's first position in the sorted array marks the narrative as
+    containing it; one explode and one grouped count (combined map-side)
+    then give both occurrences and documents, and the ranking window sees
+    one row per word of a product."""
     words = F.filter(
         F.transform(F.regexp_extract_all("complaint_narrative", F.lit(r"\p{L}+"), 0), lambda w: F.lower(w)),
         lambda w: ~w.rlike("^x+$"),
     )
     docs = current.where(F.col("complaint_narrative").isNotNull()).select(
-        fill_default("product", UNKNOWN).alias("product"), words.alias("_words"))
-    occurrences = docs.select("product", F.explode("_words").alias("term")).groupBy("product", "term").agg(
-        F.count(F.lit(1)).alias("occurrences"))
-    documents = docs.select("product", F.explode(F.array_distinct("_words")).alias("term")).groupBy(
-        "product", "term").agg(F.count(F.lit(1)).alias("documents"))
-    per_term = occurrences.join(documents, on=["product", "term"], how="inner")
+        fill_default("product", UNKNOWN).alias("product"), F.array_sort(words).alias("_s"))
+    marked = F.transform("_s", lambda w, i: F.struct(
+        w.alias("term"), ((i == 0) | (w != F.element_at(F.col("_s"), i))).alias("first")))
+    exploded = docs.select("product", F.explode(marked).alias("_t")).select("product", "_t.term", "_t.first")
+    per_term = exploded.groupBy("product", "term").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("documents"))
     w = Window.partitionBy("product").orderBy(F.col("occurrences").desc(), F.col("term").asc())
     return per_term.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "product", "term", F.col("occurrences").cast("long"), F.col("documents").cast("long"), "rank")

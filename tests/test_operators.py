@@ -135,3 +135,24 @@ def test_latest_version_columns_equals_projection(spark):
     full = sorted(tuple(r) for r in latest_versions(df).select("complaint_id", "state").collect())
     pruned = sorted(tuple(r) for r in latest_version_columns(df, ["state"]).collect())
     assert pruned == full == [(1, "y"), (2, "q"), (3, "w")]
+
+
+def test_narrative_terms_brute_force(spark):
+    import re
+    from collections import Counter
+
+    from lendwatch.plans.complaints import narrative_terms
+    # Invented narratives for the test, with redactions and Unicode letters.
+    docs = [(1, "Card", "Fee fee FEE! XXXX called, café refused."), (2, "Card", "fee waived; xx café"),
+            (3, None, "Ünïcode déjà vu vu"), (4, "Loan", None)]
+    df = spark.createDataFrame(docs, "complaint_id long, product string, complaint_narrative string")
+    got = {(r["product"], r["term"]): (r["occurrences"], r["documents"]) for r in narrative_terms(df, 50).collect()}
+    occ, dcount = Counter(), Counter()
+    for _, product, text in docs:
+        if text is None:
+            continue
+        p = product or "Unknown"
+        terms = [t.lower() for t in re.findall(r"[^\W\d_]+", text) if not re.fullmatch("x+", t.lower())]
+        occ.update((p, t) for t in terms)
+        dcount.update((p, t) for t in set(terms))
+    assert got == {key: (occ[key], dcount[key]) for key in occ}
