@@ -20,7 +20,9 @@ def normalise(value):
     if isinstance(value, decimal.Decimal):
         value = float(value)
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        # Ten significant digits: sums of doubles differ in the last bits
+        # when the two engines add in different orders.
+        return None if math.isnan(value) else float(f"{value:.10g}")
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
     return value
