@@ -157,10 +157,16 @@ def late_arrival_report(processed: DataFrame, late_days: int = 30) -> DataFrame:
 
 def version_report(raw: DataFrame, response_col: str = "company_response_to_consumer") -> DataFrame:
     """Complaints published more than once: versions, distinct versions,
-    first and last publication and whether the response changed."""
+    first and last publication and whether the response changed.
+
+    Ids that occur more than once are found from the id column alone; only
+    their rows (a few percent of the feed) are compared whole."""
     df = raw.where(F.col("complaint_id").isNotNull())
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = df.groupBy("complaint_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
+        "complaint_id")
+    rows = df.join(repeated, on="complaint_id", how="left_semi")
+    cols = [F.col(f"`{c}`") for c in rows.columns]
+    per_row = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     resp = F.col(response_col) if response_col in df.columns else F.lit(None).cast("string")
     agg = per_row.groupBy("complaint_id").agg(
         F.sum("_n").alias("versions"),
@@ -170,7 +176,7 @@ def version_report(raw: DataFrame, response_col: str = "company_response_to_cons
         # NULL counts as a value: distinct responses with a marker for NULL.
         F.count_distinct(F.coalesce(resp, F.lit("\u0000NULL"))).alias("_responses"),
     )
-    return agg.where(F.col("versions") > 1).select(
+    return agg.select(
         "complaint_id", F.col("versions").cast("long"), "distinct_versions", "first_published", "last_published",
         (F.col("_responses") > 1).alias("response_changed"),
     )

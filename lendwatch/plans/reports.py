@@ -239,10 +239,7 @@ def complaint_input_validation(complaints: DataFrame) -> DataFrame:
         )
     else:
         repeated = renamed.sparkSession.range(1).select(F.lit(0).alias("repeated_complaint_id"))
-    copies = (
-        renamed.groupBy(*[F.col(f"`{c}`") for c in renamed.columns]).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("exact_copy_rows"))
-    )
+    copies = exact_copy_rows(renamed)
     wide = scalar.crossJoin(repeated).crossJoin(copies)
     order = ["null_date_received", "unparsed_date_received", "unparsed_date_sent", "sent_before_received",
              "null_complaint_id", "repeated_complaint_id", "exact_copy_rows", "untidy_product"]
@@ -250,6 +247,21 @@ def complaint_input_validation(complaints: DataFrame) -> DataFrame:
     return long_rows(wide, [(("lit", k), k) for k in order], ["check_name", "violations"])
 
 
+def exact_copy_rows(df: DataFrame) -> DataFrame:
+    """One row, ``exact_copy_rows``: rows beyond the first among identical
+    rows. Rows are first grouped by a 64-bit hash of the whole row, which
+    needs only one number per row in the shuffle; only rows whose hash
+    repeats are then compared whole, so hash collisions cannot miscount."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, on="_h", how="left_semi")
+    return (
+        candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("exact_copy_rows"))
+    )
+
+
 def exploration_report(spark: SparkSession, inputs: RawInputs) -> DataFrame:
     """All pre-modelling profiles in one long table: ``(dataset, section,
     item, value)``, values as text. Sections: ``size``, ``missing_pct``,

@@ -156,3 +156,21 @@ def test_narrative_terms_brute_force(spark):
         occ.update((p, t) for t in terms)
         dcount.update((p, t) for t in set(terms))
     assert got == {key: (occ[key], dcount[key]) for key in occ}
+
+
+def test_exact_copy_rows_counts_identical_rows_only(spark):
+    from lendwatch.plans.reports import exact_copy_rows
+    rows = [(1, "a", None), (1, "a", None), (1, "a", None), (1, "a", "x"), (2, None, None), (2, None, None), (3, "b", "c")]
+    df = spark.createDataFrame(rows, "id long, s string, t string")
+    assert exact_copy_rows(df).first()[0] == 3
+
+
+def test_version_report_on_built_rows(spark):
+    from lendwatch.plans.complaints import version_report
+    rows = [(1, "In progress", "2024-01-01"), (1, "Closed", "2024-02-01"), (1, "Closed", "2024-02-01"),
+            (2, None, "2024-01-05"), (2, None, "2024-01-05"), (3, "Closed", "2024-01-01"), (None, "x", "2024-01-01")]
+    df = spark.createDataFrame(rows, "complaint_id long, company_response_to_consumer string, p string").select(
+        "complaint_id", "company_response_to_consumer", F.col("p").cast("timestamp").alias("published_at"))
+    got = {r["complaint_id"]: (r["versions"], r["distinct_versions"], r["response_changed"])
+           for r in version_report(df).collect()}
+    assert got == {1: (3, 2, True), 2: (2, 1, False)}
