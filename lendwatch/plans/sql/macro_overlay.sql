@@ -1,7 +1,4 @@
 -- Monthly high-risk share and behavioural rate beside unemployment and the funds rate.
--- fact, beside the month's decimal-typed macro values. Rounded measures use
--- integer arithmetic so the rounding is exact and half away from zero
--- (every rounded quantity here is non-negative).
 WITH w AS (SELECT min(CAST(date_trunc('month', CASE
             WHEN issue_month IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL
             WHEN regexp_matches(issue_month, '^[A-Za-z]{3}-[0-9]{4}$')
