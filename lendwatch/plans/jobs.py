@@ -219,8 +219,9 @@ def etl_full_run(spark: SparkSession, base: str) -> DataFrame:
 
 def etl_restart_after_failure(spark: SparkSession, base: str) -> DataFrame:
     """Rerun the whole job over whatever an earlier, possibly interrupted,
-    run left behind; every table is replaced whole."""
-    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"))
+    run of it left behind in its folder; every table is replaced whole, so
+    the result is that of one clean run."""
+    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl_rerun"))
 
 
 # --------------------------------------------------------------- reports

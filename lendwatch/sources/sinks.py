@@ -62,6 +62,12 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=N
     had_old = bool(fs.exists(target))
     if had_old and not fs.rename(target, retired):
         raise OSError(f"could not move aside {path}")
+    if fs.exists(target):
+        # Another writer put a table in place meanwhile; renaming now would
+        # nest this version inside it.
+        if had_old:
+            fs.delete(retired, True)
+        raise OSError(f"{path} was replaced by another writer during this write")
     if not fs.rename(staged, target):
         if had_old:
             fs.rename(retired, target)
