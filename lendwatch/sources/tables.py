@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw input names: the loan book, the complaint feed and three macro series
@@ -32,31 +30,53 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-@dataclass(frozen=True)
 class RawInputs:
-    """The five raw inputs of one delivery."""
+    """The five raw inputs of one delivery.
+
+    Built from DataFrames, or from a folder with :meth:`from_folder`, in
+    which case each table is opened (file listing and Parquet footer) only
+    when a job first touches it."""
+
+    def __init__(self, loans: DataFrame | None = None, complaints: DataFrame | None = None,
+                 unrate: DataFrame | None = None, cpi: DataFrame | None = None, dff: DataFrame | None = None,
+                 opener=None):
+        self._frames = {LOANS: loans, COMPLAINTS: complaints, UNRATE: unrate, CPI: cpi, DFF: dff}
+        self._opener = opener
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, base: str) -> "RawInputs":
+        return cls(opener=lambda name: read_table(spark, base, name))
+
+    def _get(self, name: str) -> DataFrame:
+        if self._frames[name] is None:
+            if self._opener is None:
+                raise ValueError(f"no {name} input was given")
+            self._frames[name] = self._opener(name)
+        return self._frames[name]
+
+    @property
+    def loans(self) -> DataFrame:
+        return self._get(LOANS)
+
+    @property
+    def complaints(self) -> DataFrame:
+        return self._get(COMPLAINTS)
+
+    @property
+    def unrate(self) -> DataFrame:
+        return self._get(UNRATE)
+
+    @property
+    def cpi(self) -> DataFrame:
+        return self._get(CPI)
 
-    loans: DataFrame
-    complaints: DataFrame
-    unrate: DataFrame
-    cpi: DataFrame
-    dff: DataFrame
+    @property
+    def dff(self) -> DataFrame:
+        return self._get(DFF)
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            LOANS: self.loans,
-            COMPLAINTS: self.complaints,
-            UNRATE: self.unrate,
-            CPI: self.cpi,
-            DFF: self.dff,
-        }
+        return {name: self._get(name) for name in RAW_TABLES}
 
 
 def read_raw_inputs(spark: SparkSession, base: str) -> RawInputs:
-    return RawInputs(
-        loans=read_table(spark, base, LOANS),
-        complaints=read_table(spark, base, COMPLAINTS),
-        unrate=read_table(spark, base, UNRATE),
-        cpi=read_table(spark, base, CPI),
-        dff=read_table(spark, base, DFF),
-    )
+    return RawInputs.from_folder(spark, base)
