@@ -56,8 +56,20 @@ def _brackets(vals: DataFrame, groups: list[str], qs: list[float], accuracy: int
     ).withColumns({"_r0": F.floor("_pos").cast("long"), "_r1": F.ceil("_pos").cast("long")})
 
 
-def _select(vals: DataFrame, brackets: DataFrame, groups: list[str]) -> DataFrame:
-    joined = vals.join(brackets, on=groups, how="inner") if groups else vals.crossJoin(F.broadcast(brackets))
+def _literal_brackets(rows) -> F.Column:
+    """Whole-table brackets (one per quantile) as a literal array."""
+    return F.array(*[
+        F.struct(*[F.lit(r[c]).alias(c) for c in ("_k", "_q", "_pos", "_lo", "_hi", "_r0", "_r1")]) for r in rows
+    ])
+
+
+def _select(vals: DataFrame, brackets, groups: list[str]) -> DataFrame:
+    """``brackets`` is a DataFrame keyed by the group columns, or, without
+    groups, the collected bracket rows."""
+    if groups:
+        joined = vals.join(brackets, on=groups, how="inner")
+    else:
+        joined = vals.select("_v", F.explode(_literal_brackets(brackets)).alias("_b")).select("_v", "_b.*")
     keys = [*groups, "_k", "_q", "_pos", "_r0", "_r1"]
     # Rows below the bracket collapse into one row per key that sorts first;
     # rows inside keep their value; rows above are dropped.
@@ -89,8 +101,14 @@ def _values(df: DataFrame, col: str, groups: list[str]) -> DataFrame:
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Sequence[str] = (),
                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Rows ``(*group_cols, q, value)`` for every group with at least one
-    non-NULL ``col``; groups with no value are absent."""
+    non-NULL ``col``; groups with no value are absent. Without groups the
+    answer is computed now (see :func:`exact_quantile_list`) and returned
+    as a small DataFrame."""
     groups = list(group_cols)
+    if not groups:
+        values = exact_quantile_list(df, col, qs, accuracy)
+        rows = [(float(q), v) for q, v in zip(qs, values) if v is not None]
+        return df.sparkSession.createDataFrame(rows, "q double, value double")
     vals = _values(df, col, groups)
     return _select(vals, _brackets(vals, groups, [float(q) for q in qs], accuracy, False), groups).drop("_ok")
 
@@ -103,15 +121,14 @@ def exact_quantile_list(df: DataFrame, col: str, qs: Sequence[float], accuracy:
     the whole range."""
     qs = [float(q) for q in qs]
     vals = _values(df, col, []).persist(StorageLevel.MEMORY_AND_DISK)
-    spark = df.sparkSession
     try:
         # One row per quantile: materialised once, then broadcast as literals.
-        brackets = _brackets(vals, [], qs, accuracy, False)
-        fixed = spark.createDataFrame(brackets.collect(), brackets.schema)
-        rows = _select(vals, fixed, []).collect()
-        if len(rows) < len(fixed.collect()) or any(not r["_ok"] for r in rows):
-            wide = _brackets(vals, [], qs, accuracy, True)
-            rows = _select(vals, spark.createDataFrame(wide.collect(), wide.schema), []).collect()
+        # One row per quantile: materialised once, then used as literals.
+        fixed = [r for r in _brackets(vals, [], qs, accuracy, False).collect() if r["_lo"] is not None]
+        rows = _select(vals, fixed, []).collect() if fixed else []
+        if len(rows) < len(fixed) or any(not r["_ok"] for r in rows):
+            wide = [r for r in _brackets(vals, [], qs, accuracy, True).collect() if r["_lo"] is not None]
+            rows = _select(vals, wide, []).collect()
     finally:
         vals.unpersist()
     found = {round(r["q"], 12): r["value"] for r in rows}

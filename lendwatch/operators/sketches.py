@@ -47,9 +47,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = 1000) -
     if min_share * (k + 1) <= 1:
         raise ValueError("k must exceed 1 / min_share")
     candidates = heavy_hitter_candidates(df, column, k)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.count()
     counted = df.select(column).join(F.broadcast(candidates), on=column, how="left_semi").groupBy(column).agg(
         F.count(F.lit(1)).alias("est_rows"))
-    out = counted.crossJoin(F.broadcast(total))
-    return out.where(F.col("est_rows") >= F.lit(min_share) * F.col("_total")).select(
-        column, "est_rows", (F.col("est_rows") / F.col("_total")).alias("share"))
+    return counted.where(F.col("est_rows") >= F.lit(min_share * total)).select(
+        column, "est_rows", (F.col("est_rows") / F.lit(float(total) if total else None)).alias("share"))

@@ -89,11 +89,11 @@ def top_complaint_product(by_product: DataFrame) -> DataFrame:
     """The product with the most complaints (ties: smallest text) with its
     share of all complaints, rounded half away from zero to 4 places."""
     per = by_product.groupBy("product").agg(F.sum("complaints_count").cast("long").alias("complaints"))
-    total = by_product.agg(F.sum("complaints_count").cast("long").alias("total"))
-    top = per.orderBy(F.col("complaints").desc(), F.col("product").asc_nulls_first()).limit(1)
-    out = top.crossJoin(F.broadcast(total))
+    # One row per product, so the unpartitioned window sees only those rows.
+    with_total = per.withColumn("total", F.sum("complaints").over(Window.partitionBy()).cast("long"))
+    top = with_total.orderBy(F.col("complaints").desc(), F.col("product").asc_nulls_first()).limit(1)
     share = F.round(F.try_divide(F.col("complaints").cast("decimal(20,0)"), F.col("total").cast("decimal(20,0)")), 4)
-    return out.select("product", "complaints", "total", share.cast("double").alias("share"))
+    return top.select("product", "complaints", "total", share.cast("double").alias("share"))
 
 
 def complaint_intensity(by_product: DataFrame) -> DataFrame:

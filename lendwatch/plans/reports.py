@@ -19,7 +19,7 @@ from lendwatch.functions.numeric import round_half_even
 from lendwatch.functions.text import is_missing_marker, null_if_missing
 from lendwatch.operators.cleaning import require_columns, resolve_aliases
 from lendwatch.operators.profiling import long_rows, missing_profile, schema_rows, value_counts
-from lendwatch.operators.quantiles import exact_quantiles
+from lendwatch.operators.quantiles import exact_quantile_list
 from lendwatch.operators.ranking import top_k
 from lendwatch.plans import etl
 from lendwatch.sources.tables import CPI, DFF, MACRO_VALUE_COLUMNS, RAW_TABLES, UNRATE, RawInputs
@@ -115,10 +115,9 @@ def interest_rate_summary(loans: DataFrame) -> DataFrame:
         F.when(F.count(rate) >= 2, F.stddev_samp(rate)).alias("stddev"),
         F.min(rate).alias("min"), F.max(rate).alias("max"),
     )
-    qs = exact_quantiles(loans.where(~F.isnan(rate)), "interest_rate", [0.25, 0.5, 0.75]).groupBy().agg(
-        *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(n) for q, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
-    )
-    return stats.crossJoin(qs).select("n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+    p25, p50, p75 = exact_quantile_list(loans, "interest_rate", [0.25, 0.5, 0.75])
+    return stats.select("n", "mean", "stddev", "min", F.lit(p25).cast("double").alias("p25"),
+                        F.lit(p50).cast("double").alias("p50"), F.lit(p75).cast("double").alias("p75"), "max")
 
 
 def income_missing_share(loans: DataFrame) -> DataFrame:
@@ -238,13 +237,18 @@ def complaint_input_validation(complaints: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("repeated_complaint_id"))
         )
     else:
-        repeated = renamed.sparkSession.range(1).select(F.lit(0).alias("repeated_complaint_id"))
-    copies = exact_copy_rows(renamed)
-    wide = scalar.crossJoin(repeated).crossJoin(copies)
+        repeated = renamed.agg(F.lit(0).alias("repeated_complaint_id"))
     order = ["null_date_received", "unparsed_date_received", "unparsed_date_sent", "sent_before_received",
              "null_complaint_id", "repeated_complaint_id", "exact_copy_rows", "untidy_product"]
-    wide = wide.select(*[F.col(c).cast("long").alias(c) for c in order])
-    return long_rows(wide, [(("lit", k), k) for k in order], ["check_name", "violations"])
+    names = ["check_name", "violations"]
+    parts = [
+        long_rows(scalar, [(("lit", c), c) for c in scalar.columns], names),
+        long_rows(repeated, [(("lit", "repeated_complaint_id"), "repeated_complaint_id")], names),
+        long_rows(exact_copy_rows(renamed), [(("lit", "exact_copy_rows"), "exact_copy_rows")], names),
+    ]
+    out = _union(parts).select("check_name", F.col("violations").cast("long").alias("violations"))
+    position = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check_name"))
+    return out.orderBy(position)
 
 
 def exact_copy_rows(df: DataFrame) -> DataFrame:
