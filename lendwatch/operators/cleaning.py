@@ -95,9 +95,16 @@ def range_guards(df: DataFrame, income: str = "annual_income", amount: str = "lo
 
 
 def drop_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is not NULL, e.g. observations whose date parsed."""
     return df.where(F.col(col).isNotNull())
 
 
+def date_range_filter(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Rows with ``lo <= col <= hi`` (both ends inclusive); pushed into the
+    scan when ``col`` is a stored column."""
+    return df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key value, for inputs whose repeated rows are identical
     copies. Spark hash-partitions on the key with a map-side pre-aggregate."""

@@ -42,7 +42,20 @@ def dense_ids(df: DataFrame, order_cols: Sequence[str], id_name: str) -> DataFra
     )
 
 
+def distinct_tuples(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
+    """Distinct ``attrs`` tuples; NULL equals NULL and NULLs are kept."""
+    return df.select(*attrs).distinct()
+
+
+def union_months(*frames: DataFrame, name: str = "month_start") -> DataFrame:
+    """Distinct non-NULL months across one-column frames of months."""
+    months = None
+    for df in frames:
+        one = df.select(F.col(df.columns[0]).alias(name))
+        months = one if months is None else months.unionByName(one)
+    return months.where(F.col(name).isNotNull()).distinct()
+
+
 def build_dimension(df: DataFrame, attrs: Sequence[str], id_name: str) -> DataFrame:
     """Distinct ``attrs`` tuples (NULL equal to NULL) with dense ids 1..n."""
-    distinct = df.select(*attrs).distinct()
-    return dense_ids(distinct, attrs, id_name)
+    return dense_ids(distinct_tuples(df, attrs), attrs, id_name)

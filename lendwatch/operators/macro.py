@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.functions.dates import month_start, parse_iso_date
-from lendwatch.operators.cleaning import require_columns
+from lendwatch.operators.cleaning import date_range_filter, require_columns
 
 AGGREGATIONS = ("mean", "last")
 
@@ -29,9 +29,11 @@ def monthly_series(df: DataFrame, value_col: str, out_name: str, start: date | N
     obs = df.select(parse_iso_date(date_col).alias("_d"), F.col(value_col).cast("double").alias("_v")).where(
         F.col("_d").isNotNull()
     ).withColumn("month_start", month_start("_d"))
-    if start is not None:
+    if start is not None and end is not None:
+        obs = date_range_filter(obs, "month_start", start, end)
+    elif start is not None:
         obs = obs.where(F.col("month_start") >= F.lit(start))
-    if end is not None:
+    elif end is not None:
         obs = obs.where(F.col("month_start") <= F.lit(end))
     if agg == "mean":
         value = F.avg("_v")

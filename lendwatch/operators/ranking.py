@@ -20,3 +20,15 @@ def competition_rank(df: DataFrame, partition_cols: Sequence[str], by: str, name
     NULL values rank after every number."""
     w = Window.partitionBy(*partition_cols).orderBy(F.col(by).desc_nulls_last())
     return df.withColumn(name, F.rank().over(w).cast("int"))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
+    """Rows in key order (NULLs first ascending, last descending); meant for
+    writing or displaying a small result."""
+    order = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_first() for k in keys]
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the same rows on every run."""
+    return (sort_rows(df, order_by) if order_by else df).limit(n)

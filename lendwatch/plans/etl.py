@@ -39,7 +39,7 @@ from lendwatch.operators.cleaning import (
     resolve_aliases,
     select_present,
 )
-from lendwatch.operators.dims import build_dimension
+from lendwatch.operators.dims import build_dimension, union_months
 from lendwatch.operators.macro import align_series, monthly_series
 from lendwatch.operators.quantiles import exact_quantile_list
 from lendwatch.sources.tables import CPI, DFF, MACRO_VALUE_COLUMNS, UNRATE, RawInputs
@@ -280,11 +280,7 @@ def fact_complaints_by_product_month(processed: DataFrame) -> DataFrame:
 def dim_time(*month_columns: DataFrame) -> DataFrame:
     """Observed months (not a dense calendar) with year, month and quarter.
     Each argument is a one-column DataFrame of months."""
-    months = None
-    for df in month_columns:
-        one = df.select(F.col(df.columns[0]).alias("month_start"))
-        months = one if months is None else months.unionByName(one)
-    months = months.where(F.col("month_start").isNotNull()).distinct()
+    months = union_months(*month_columns)
     return months.select(
         "month_start",
         F.year("month_start").alias("year"),

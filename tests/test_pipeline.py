@@ -124,3 +124,21 @@ def test_streams_survive_restarts(spark, data_dir, scratch):
     assert bag(spark.read.parquet(out)) == bag(processed)
     assert bag(streams.read_current(spark, cur).select(*processed.columns)) == bag(latest_versions(processed))
     assert bag(spark.read.parquet(mon)) == bag(etl.fact_complaints_monthly(processed))
+
+
+def test_star_schema_load_and_views(spark, data_dir, scratch):
+    inputs = read_raw_inputs(spark, f"{data_dir}/sf0.001")
+    tables = pipeline.build_tables(inputs)
+    from lendwatch.plans import star, views
+    counts = star.save_star_schema(spark, tables, "lendwatch_test_star", f"{scratch}/warehouse")
+    assert set(counts) == set(star.STAR_TABLES)
+    assert counts["fact_loans"] == tables["fact_loans"].count()
+    loaded = spark.table("lendwatch_test_star.fact_loans")
+    assert dict(loaded.dtypes)["loan_amount"] == "decimal(14,2)" and "loan_id" not in loaded.columns
+    # Loading twice replaces the tables.
+    assert star.save_star_schema(spark, tables, "lendwatch_test_star", f"{scratch}/warehouse") == counts
+    view_counts = star.register_views(spark, "lendwatch_test_star")
+    assert view_counts["vw_complaints_monthly"] == counts["fact_complaints_monthly"]
+    assert bag(spark.table("vw_portfolio_monthly")) == bag(
+        views.portfolio_monthly(star.typed_load(tables["fact_loans"], star.star_schema("fact_loans")),
+                                star.typed_load(tables["fact_macro_monthly"], star.star_schema("fact_macro_monthly"))))
