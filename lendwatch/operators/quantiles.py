@@ -15,7 +15,10 @@ exact answer comes from two distributed passes:
 
 Pass 2 sorts only the distinct values inside a bracket -- at most about
 ``6 n / accuracy`` values for a large group, fewer than ``SMALL_FACTOR x
-accuracy`` for a small one -- so no task holds a whole large group.
+accuracy`` for a small one -- so no task holds a whole large group. For
+whole-table quantiles, a bracket holding more than ``MAX_BRACKET_ROWS``
+rows is first narrowed by re-probing inside it, which bounds the final
+sort however large the table grows.
 Results equal ``percentile``: linear interpolation between order
 statistics at position ``q (n - 1)``.
 """
@@ -49,7 +52,7 @@ def _brackets(vals: DataFrame, groups: list[str], qs: list[float], accuracy: int
         *groups, "_n", "_min", "_max", "_probe",
         F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_k", "_q"),
     ).select(
-        *groups, "_k", "_q",
+        *groups, "_k", "_q", "_n",
         (F.col("_q") * (F.col("_n") - 1)).alias("_pos"),
         F.when(small, F.col("_min")).otherwise(F.element_at("_probe", 2 * F.col("_k") + 1)).alias("_lo"),
         F.when(small, F.col("_max")).otherwise(F.element_at("_probe", 2 * F.col("_k") + 2)).alias("_hi"),
@@ -113,18 +116,57 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Se
     return _select(vals, _brackets(vals, groups, [float(q) for q in qs], accuracy, False), groups).drop("_ok")
 
 
-def exact_quantile_list(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> list:
+# A whole-table bracket holding more rows than this is narrowed again.
+MAX_BRACKET_ROWS = 1_000_000
+
+
+def _bracket_counts(vals: DataFrame, rows) -> dict:
+    """Per bracket: rows below it and rows inside it, in one aggregate."""
+    aggs = []
+    for r in rows:
+        lo, hi = F.lit(r["_lo"]), F.lit(r["_hi"])
+        aggs += [F.count_if(F.col("_v") < lo).alias(f"b{r['_k']}"),
+                 F.count_if((F.col("_v") >= lo) & (F.col("_v") <= hi)).alias(f"i{r['_k']}")]
+    got = vals.agg(*aggs).first()
+    return {r["_k"]: (got[f"b{r['_k']}"], got[f"i{r['_k']}"]) for r in rows}
+
+
+def _narrow(vals: DataFrame, rows, accuracy: int, limit: int) -> list:
+    """Re-probe brackets holding more than ``limit`` rows with a sketch over
+    just their rows, until each holds at most ``limit`` rows. Each round
+    shrinks a bracket by about ``accuracy / 6``."""
+    eps = 1.0 / accuracy
+    rows = [r.asDict() for r in rows]
+    for _ in range(8):
+        counts = _bracket_counts(vals, rows)
+        wide = [r for r in rows if counts[r["_k"]][1] > limit]
+        if not wide:
+            break
+        for r in wide:
+            below, inside = counts[r["_k"]]
+            p0 = max(0.0, (r["_r0"] - below) / max(inside - 1, 1) - 3 * eps)
+            p1 = min(1.0, (r["_r1"] - below) / max(inside - 1, 1) + 3 * eps)
+            sub = vals.where((F.col("_v") >= F.lit(r["_lo"])) & (F.col("_v") <= F.lit(r["_hi"])))
+            lo, hi = sub.agg(F.percentile_approx("_v", F.array(F.lit(p0), F.lit(p1)), accuracy)).first()[0]
+            r["_lo"], r["_hi"] = lo, hi
+    return rows
+
+
+def exact_quantile_list(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
+                        max_bracket_rows: int = MAX_BRACKET_ROWS) -> list:
     """Whole-table quantiles as a Python list in the order of ``qs``; NULL
     entries when the column has no value. The value column is persisted for
-    the two passes; only ``len(qs)`` numbers reach the driver. Should a
-    sketch bracket ever miss, the affected quantiles are recomputed over
-    the whole range."""
+    the passes; only a few numbers per quantile reach the driver. Brackets
+    holding more than ``max_bracket_rows`` rows are narrowed first, so the
+    final sort stays bounded however large the table. Should a bracket ever
+    miss its ranks, those quantiles are recomputed over the whole range."""
     qs = [float(q) for q in qs]
     vals = _values(df, col, []).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # One row per quantile: materialised once, then broadcast as literals.
         # One row per quantile: materialised once, then used as literals.
         fixed = [r for r in _brackets(vals, [], qs, accuracy, False).collect() if r["_lo"] is not None]
+        if fixed and fixed[0]["_n"] > max_bracket_rows:
+            fixed = _narrow(vals, fixed, accuracy, max_bracket_rows)
         rows = _select(vals, fixed, []).collect() if fixed else []
         if len(rows) < len(fixed) or any(not r["_ok"] for r in rows):
             wide = [r for r in _brackets(vals, [], qs, accuracy, True).collect() if r["_lo"] is not None]

@@ -174,3 +174,14 @@ def test_version_report_on_built_rows(spark):
     got = {r["complaint_id"]: (r["versions"], r["distinct_versions"], r["response_changed"])
            for r in version_report(df).collect()}
     assert got == {1: (3, 2, True), 2: (2, 1, False)}
+
+
+def test_exact_quantile_brackets_narrowed_when_large(spark):
+    from lendwatch.operators.quantiles import exact_quantile_list
+    rng = random.Random(9)
+    vals = [float(rng.randint(0, 100000)) for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    # A tiny bound forces several narrowing rounds on a small table.
+    got = exact_quantile_list(df, "x", qs, accuracy=100, max_bracket_rows=50)
+    assert got == pytest.approx([float(np.percentile(vals, q * 100)) for q in qs])
