@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.dates import month_start, utc_date
-from lendwatch.functions.numeric import safe_ratio
 from lendwatch.functions.risk import UNKNOWN
 from lendwatch.functions.text import fill_default
 from lendwatch.operators.quantiles import exact_quantiles
 from lendwatch.operators.ranking import competition_rank
-from lendwatch.operators.upsert import latest_versions, merge_current
+from lendwatch.operators.upsert import latest_versions
 from lendwatch.sources.sinks import path_exists, replace_table
 
 log = logging.getLogger(__name__)
@@ -133,11 +131,6 @@ class ComplaintMerger:
         log.info("merged publication days %s..%s", first_day, last_day)
 
 
-def state_key(base: str) -> str:
-    """A short stable folder name for the state derived from an input."""
-    return hashlib.sha1(base.encode("utf-8")).hexdigest()[:12]
-
-
 # ------------------------------------------------------------- reports
 
 def late_arrival_report(processed: DataFrame, late_days: int = 30) -> DataFrame:
@@ -298,6 +291,6 @@ def narrative_terms(current: DataFrame, k: int = 20) -> DataFrame:
 
 __all__ = [
     "ComplaintMerger", "channel_mix", "company_top_by_month", "current_complaints", "day_stats", "handling_lag",
-    "issue_ranking", "late_arrival_report", "merge_current", "narrative_terms", "response_scorecard",
-    "spike_alerts", "state_key", "state_monthly", "version_report", "safe_ratio",
+    "issue_ranking", "late_arrival_report", "narrative_terms", "response_scorecard",
+    "spike_alerts", "state_monthly", "version_report",
 ]

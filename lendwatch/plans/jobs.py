@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.plans import approximate, complaints, dashboards, etl, models, pipeline, portfolio, reports, star, views
 from lendwatch.sources.csv import CSV_WRITE_OPTIONS, read_export
-from lendwatch.sources.sinks import replace_table, write_partitioned
+from lendwatch.sources.sinks import input_fingerprint, replace_table, write_partitioned
 from lendwatch.sources.tables import COMPLAINTS, table_path
 from lendwatch.streaming import complaints as streams
 from lendwatch.session import ensure_checkpoint_dir, shared_path
@@ -335,7 +335,7 @@ def complaints_current_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def complaints_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Merge the feed one publication day at a time; per-day counts."""
-    state = shared_path(spark, "complaint_merge", complaints.state_key(base))
+    state = shared_path(spark, "complaint_merge", input_fingerprint(spark, table_path(base, COMPLAINTS)))
     return complaints.ComplaintMerger(spark, state).merge(_processed_complaints(spark, base))
 
 
@@ -557,7 +557,7 @@ def fact_loans_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream_dir(spark: SparkSession, base: str, *parts: str) -> str:
-    return shared_path(spark, "stream", complaints.state_key(base), *parts)
+    return shared_path(spark, "stream", input_fingerprint(spark, table_path(base, COMPLAINTS)), *parts)
 
 
 def complaints_stream_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -29,6 +29,21 @@ def hidden_sibling(path: str, suffix: str) -> str:
     return f"{parent}/.{name}.{suffix}"
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under ``path`` (names, sizes, modification
+    times): it changes whenever the input is replaced."""
+    import hashlib
+
+    fs, hpath, _ = _fs(spark, path)
+    parts = [path]
+    if fs.exists(hpath):
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:12]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
