@@ -13,6 +13,8 @@ and avoids recomputing the features.
 from __future__ import annotations
 
 import logging
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,36 +84,47 @@ def run_etl(spark: SparkSession, inputs: RawInputs, out_root: str,
             tables: Sequence[str] = ETL_TABLES) -> DataFrame:
     """Write the ETL tables under ``out_root`` (``processed/`` and
     ``analytics/``), replacing earlier versions whole. Returns
-    ``(table_name, row_count)`` read back from the written tables."""
+    ``(table_name, row_count)`` read back from the written tables.
+
+    The loan branch (processed loans, loan fact, two dimensions) and the
+    complaint branch (processed complaints, two facts) do not depend on
+    each other, so their Spark jobs are submitted from two threads and run
+    side by side; the time dimension follows once both are written."""
     window = check_inputs(inputs)
     written: dict[str, DataFrame] = {}
-
-    def reread(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(out_root, name))
-
-    def put(name: str, df: DataFrame) -> None:
-        if name in tables:
-            replace_table(df, table_path(out_root, name))
-            written[name] = reread(name)
-
-    macro = etl.macro_monthly(inputs, window)
-    put("macro_monthly_processed", macro)
+    lock = threading.Lock()
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        if name not in tables:
+            return df
+        replace_table(df, table_path(out_root, name))
+        back = spark.read.parquet(table_path(out_root, name))
+        with lock:
+            written[name] = back
+        return back
+
+    macro = put("macro_monthly_processed", etl.macro_monthly(inputs, window))
     put("fact_macro_monthly", macro)
-    macro_in = written.get("macro_monthly_processed", macro)
-    put("loans_processed", etl.loans_processed(inputs, macro_in))
-    loans = written["loans_processed"] if "loans_processed" in written else etl.loans_processed(inputs, macro_in)
-    put("complaints_processed", etl.complaints_processed(inputs.complaints))
-    complaints = (written["complaints_processed"] if "complaints_processed" in written
-                  else etl.complaints_processed(inputs.complaints))
-    put("fact_loans", etl.fact_loans(loans))
-    monthly = etl.fact_complaints_monthly(complaints)
-    put("fact_complaints_monthly", monthly)
-    monthly = written.get("fact_complaints_monthly", monthly)
-    put("fact_complaints_by_product_month", etl.fact_complaints_by_product_month(complaints))
-    put("dim_time", etl.dim_time(loans.select("issue_month_start"), macro_in.select("month_start"),
+
+    def loan_branch() -> DataFrame:
+        loans = put("loans_processed", etl.loans_processed(inputs, macro))
+        put("fact_loans", etl.fact_loans(loans))
+        put("dim_borrower_segment", etl.dim_borrower_segment(loans))
+        put("dim_loan_product", etl.dim_loan_product(loans))
+        return loans
+
+    def complaint_branch() -> DataFrame:
+        complaints = put("complaints_processed", etl.complaints_processed(inputs.complaints))
+        monthly = put("fact_complaints_monthly", etl.fact_complaints_monthly(complaints))
+        put("fact_complaints_by_product_month", etl.fact_complaints_by_product_month(complaints))
+        return monthly
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        loan_future = pool.submit(loan_branch)
+        complaint_future = pool.submit(complaint_branch)
+        loans, monthly = loan_future.result(), complaint_future.result()
+    put("dim_time", etl.dim_time(loans.select("issue_month_start"), macro.select("month_start"),
                                  monthly.select("month_start")))
-    put("dim_borrower_segment", etl.dim_borrower_segment(loans))
-    put("dim_loan_product", etl.dim_loan_product(loans))
 
     if "fact_loans" in written:
         report_macro_nulls(written["fact_loans"])
