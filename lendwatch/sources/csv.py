@@ -96,3 +96,26 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     }.items():
         reader = reader.option(k, v)
     return reader.csv(path)
+
+
+def ingest_csv_delivery(spark: SparkSession, csv_paths: dict, out_base: str) -> dict:
+    """Convert a delivery of headed CSV files into the Parquet tables the
+    jobs read: ``csv_paths`` maps raw table names (see ``RAW_SCHEMAS``) to
+    CSV files or folders; each becomes ``<out_base>/<name>.parquet``, typed
+    by column name, with missing markers as NULL, replacing any earlier
+    version whole. Multi-line CSV cannot be split, so this runs once per
+    delivery and every later job reads the columnar copy. Returns row
+    counts."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from lendwatch.sources.sinks import replace_table
+    from lendwatch.sources.tables import RAW_SCHEMAS, table_path
+
+    counts = {}
+    for name, path in csv_paths.items():
+        schema = _parse_datatype_string(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else None
+        df = csv_scan(spark, path, schema)
+        out = table_path(out_base, name)
+        replace_table(df, out)
+        counts[name] = spark.read.parquet(out).count()
+    return counts

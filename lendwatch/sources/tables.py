@@ -21,6 +21,30 @@ MACRO_VALUE_COLUMNS: dict[str, str] = {
 }
 
 
+# Column types of the raw inputs, used to type CSV deliveries by name.
+RAW_SCHEMAS: dict[str, str] = {
+    LOANS: (
+        "loan_id bigint, emp_title string, emp_length double, state string, homeownership string, "
+        "annual_income double, verified_income string, debt_to_income double, annual_income_joint double, "
+        "verification_income_joint string, debt_to_income_joint double, months_since_last_delinqu double, "
+        "months_since_90d_late double, num_accounts_120d_past_due double, num_historical_failed_to_pay double, "
+        "account_never_delinqu_percent double, loan_purpose string, application_type string, loan_amount double, "
+        "term string, interest_rate double, installment double, grade string, sub_grade string, issue_month string, "
+        "loan_status string, disbursement_method string, balance double"
+    ),
+    COMPLAINTS: (
+        "date_received string, product string, sub_product string, issue string, sub_issue string, "
+        "consumer_complaint_narrative string, company_public_response string, company string, state string, "
+        "zip_code string, tags string, consumer_consent_provided string, submitted_via string, "
+        "date_sent_to_company string, company_response_to_consumer string, timely_response string, "
+        "consumer_disputed string, complaint_id bigint, published_at timestamp"
+    ),
+    UNRATE: "observation_date string, UNRATE double",
+    CPI: "observation_date string, CPALTT01USM657N double",
+    DFF: "observation_date string, DFF double",
+}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 

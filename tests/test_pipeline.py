@@ -142,3 +142,21 @@ def test_star_schema_load_and_views(spark, data_dir, scratch):
     assert bag(spark.table("vw_portfolio_monthly")) == bag(
         views.portfolio_monthly(star.typed_load(tables["fact_loans"], star.star_schema("fact_loans")),
                                 star.typed_load(tables["fact_macro_monthly"], star.star_schema("fact_macro_monthly"))))
+
+
+def test_csv_delivery_round_trip(spark, data_dir, scratch):
+    from lendwatch.operators.cleaning import clean_cells
+    from lendwatch.sources.csv import csv_sink, ingest_csv_delivery
+    from lendwatch.sources.tables import RAW_TABLES
+    base = f"{data_dir}/sf0.001"
+    paths = {}
+    for name in RAW_TABLES:
+        csv_sink(spark.read.parquet(f"{base}/{name}.parquet"), f"{scratch}/csv/{name}")
+        paths[name] = f"{scratch}/csv/{name}"
+    counts = ingest_csv_delivery(spark, paths, f"{scratch}/parquet")
+    for name in RAW_TABLES:
+        original = spark.read.parquet(f"{base}/{name}.parquet")
+        back = spark.read.parquet(f"{scratch}/parquet/{name}.parquet").select(*original.columns)
+        assert counts[name] == original.count()
+        # Text equal to a missing marker comes back NULL; everything else exactly.
+        assert bag(back) == bag(clean_cells(original)), name
