@@ -211,14 +211,17 @@ def with_income_band(guarded: DataFrame, edges: list | None = None, income: str
     return guarded.withColumn("income_band", band_by_edges(income, inner, INCOME_BANDS))
 
 
-def loans_processed(inputs: RawInputs, macro: DataFrame | None = None) -> DataFrame:
+def loans_processed(inputs: RawInputs, macro: DataFrame | None = None, income_band: bool = True) -> DataFrame:
     """Processed loans: one row per loan with guards, features, income band
-    and the macro values of the issue month."""
+    and the macro values of the issue month.
+
+    ``income_band=False`` leaves the band column out, which spares the
+    whole-book quartile passes for work that does not read it."""
     require_columns(inputs.loans, ["issue_month"], "loan book")
     if macro is None:
         macro = macro_monthly(inputs, loan_month_window(inputs.loans))
     guarded = guarded_loans(inputs.loans)
-    featured = loan_features(with_income_band(guarded))
+    featured = loan_features(with_income_band(guarded) if income_band else guarded)
     ordered = featured.select(
         *[c for c in featured.columns if c not in ("income_band", "emp_length_bucket", "term_bucket")],
         *[c for c in ("income_band", "emp_length_bucket", "term_bucket") if c in featured.columns],

@@ -109,11 +109,11 @@ def dim_loan_product_build(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ views
 
-def _typed_loan_star(spark: SparkSession, base: str):
+def _typed_loan_star(spark: SparkSession, base: str, income_band: bool = True):
     inputs = _inputs(spark, base)
     window = etl.loan_month_window(inputs.loans)
     macro = etl.macro_monthly(inputs, window)
-    loans = etl.fact_loans(etl.loans_processed(inputs, macro))
+    loans = etl.fact_loans(etl.loans_processed(inputs, macro, income_band=income_band))
     typed = star.typed_star({"fact_loans": loans, "fact_macro_monthly": macro})
     return typed["fact_loans"], typed["fact_macro_monthly"]
 
@@ -129,7 +129,7 @@ def _typed_complaint_star(spark: SparkSession, base: str):
 
 def portfolio_monthly_view(spark: SparkSession, base: str) -> DataFrame:
     """Monthly exposure, high-risk share, rates and macro values."""
-    fact, macro = _typed_loan_star(spark, base)
+    fact, macro = _typed_loan_star(spark, base, income_band=False)
     return views.portfolio_monthly(fact, macro)
 
 
@@ -141,7 +141,7 @@ def risk_by_segment_view(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_by_product_view(spark: SparkSession, base: str) -> DataFrame:
     """Exposure and risk per month, purpose, term bucket and grade."""
-    fact, _ = _typed_loan_star(spark, base)
+    fact, _ = _typed_loan_star(spark, base, income_band=False)
     return views.risk_by_product(fact)
 
 
@@ -159,8 +159,9 @@ def complaints_product_month_view(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- dashboards
 
-def _fact_loans(spark: SparkSession, base: str) -> DataFrame:
-    return etl.fact_loans(etl.loans_processed(_inputs(spark, base)))
+def _fact_loans(spark: SparkSession, base: str, income_band: bool = False) -> DataFrame:
+    """The loan fact; the income band only when the caller reads it."""
+    return etl.fact_loans(etl.loans_processed(_inputs(spark, base), income_band=income_band))
 
 
 def executive_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -175,7 +176,7 @@ def macro_overlay(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_heatmap(spark: SparkSession, base: str) -> DataFrame:
     """Count, exposure and risk by income band and grade."""
-    return dashboards.risk_heatmap(_fact_loans(spark, base))
+    return dashboards.risk_heatmap(_fact_loans(spark, base, income_band=True))
 
 
 def product_concentration(spark: SparkSession, base: str) -> DataFrame:
@@ -401,8 +402,9 @@ def complaints_ewma_trend(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- portfolio
 
-def _processed_loans(spark: SparkSession, base: str) -> DataFrame:
-    return etl.loans_processed(_inputs(spark, base))
+def _processed_loans(spark: SparkSession, base: str, income_band: bool = False) -> DataFrame:
+    """Processed loans; the income band only when the caller reads it."""
+    return etl.loans_processed(_inputs(spark, base), income_band=income_band)
 
 
 def duplicate_loan_report(spark: SparkSession, base: str) -> DataFrame:
@@ -444,7 +446,7 @@ def rate_outlier_loans(spark: SparkSession, base: str) -> DataFrame:
 
 def segment_exposure_by_dim(spark: SparkSession, base: str) -> DataFrame:
     """Exposure per borrower segment id."""
-    loans = _processed_loans(spark, base)
+    loans = _processed_loans(spark, base, income_band=True)
     return portfolio.segment_exposure_by_dim(loans, etl.dim_borrower_segment(loans), etl.BORROWER_ATTRS)
 
 
@@ -548,7 +550,7 @@ def fact_loans_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
     """Write the loan fact partitioned by issue month and report the rows
     of each partition as read back."""
     path = shared_path(spark, "layout", "fact_loans")
-    write_partitioned(_fact_loans(spark, base), path, "issue_month_start", ["loan_purpose", "grade", "loan_status"])
+    write_partitioned(_fact_loans(spark, base, income_band=True), path, "issue_month_start", ["loan_purpose", "grade", "loan_status"])
     back = spark.read.parquet(path)
     return back.groupBy("issue_month_start").agg(F.count(F.lit(1)).alias("row_count"))
 
