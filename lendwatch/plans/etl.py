@@ -211,14 +211,17 @@ def with_income_band(guarded: DataFrame, edges: list | None = None, income: str
     return guarded.withColumn("income_band", band_by_edges(income, inner, INCOME_BANDS))
 
 
-def loans_processed(inputs: RawInputs, macro: DataFrame | None = None, income_band: bool = True) -> DataFrame:
+def loans_processed(inputs: RawInputs, macro: DataFrame | None = None, income_band: bool = True,
+                    macro_values: bool = True) -> DataFrame:
     """Processed loans: one row per loan with guards, features, income band
     and the macro values of the issue month.
 
     ``income_band=False`` leaves the band column out, which spares the
-    whole-book quartile passes for work that does not read it."""
+    whole-book quartile passes; ``macro_values=False`` leaves out the macro
+    columns and their join, which spares the month window and the macro
+    aggregates. Both are for work that does not read those columns."""
     require_columns(inputs.loans, ["issue_month"], "loan book")
-    if macro is None:
+    if macro is None and macro_values:
         macro = macro_monthly(inputs, loan_month_window(inputs.loans))
     guarded = guarded_loans(inputs.loans)
     featured = loan_features(with_income_band(guarded) if income_band else guarded)
@@ -226,6 +229,8 @@ def loans_processed(inputs: RawInputs, macro: DataFrame | None = None, income_ba
         *[c for c in featured.columns if c not in ("income_band", "emp_length_bucket", "term_bucket")],
         *[c for c in ("income_band", "emp_length_bucket", "term_bucket") if c in featured.columns],
     )
+    if not macro_values:
+        return ordered
     macro_side = macro.select(F.col("month_start"), *MACRO_COLUMNS)
     # The macro table has one row per month of the loan window: broadcast.
     return ordered.join(

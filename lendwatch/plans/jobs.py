@@ -109,11 +109,14 @@ def dim_loan_product_build(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ views
 
-def _typed_loan_star(spark: SparkSession, base: str, income_band: bool = True):
+def _typed_loan_star(spark: SparkSession, base: str, income_band: bool = True, macro_table: bool = True):
+    """The typed loan fact (without its own macro copies, which no view
+    reads) and, when asked, the typed monthly macro table."""
     inputs = _inputs(spark, base)
-    window = etl.loan_month_window(inputs.loans)
-    macro = etl.macro_monthly(inputs, window)
-    loans = etl.fact_loans(etl.loans_processed(inputs, macro, income_band=income_band))
+    macro = etl.macro_monthly(inputs, etl.loan_month_window(inputs.loans)) if macro_table else None
+    loans = etl.fact_loans(etl.loans_processed(inputs, income_band=income_band, macro_values=False))
+    if macro is None:
+        return star.typed_star({"fact_loans": loans})["fact_loans"], None
     typed = star.typed_star({"fact_loans": loans, "fact_macro_monthly": macro})
     return typed["fact_loans"], typed["fact_macro_monthly"]
 
@@ -135,13 +138,13 @@ def portfolio_monthly_view(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_by_segment_view(spark: SparkSession, base: str) -> DataFrame:
     """Exposure and risk per month and borrower segment."""
-    fact, _ = _typed_loan_star(spark, base)
+    fact, _ = _typed_loan_star(spark, base, macro_table=False)
     return views.risk_by_segment(fact)
 
 
 def risk_by_product_view(spark: SparkSession, base: str) -> DataFrame:
     """Exposure and risk per month, purpose, term bucket and grade."""
-    fact, _ = _typed_loan_star(spark, base, income_band=False)
+    fact, _ = _typed_loan_star(spark, base, income_band=False, macro_table=False)
     return views.risk_by_product(fact)
 
 
@@ -159,9 +162,11 @@ def complaints_product_month_view(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- dashboards
 
-def _fact_loans(spark: SparkSession, base: str, income_band: bool = False) -> DataFrame:
-    """The loan fact; the income band only when the caller reads it."""
-    return etl.fact_loans(etl.loans_processed(_inputs(spark, base), income_band=income_band))
+def _fact_loans(spark: SparkSession, base: str, income_band: bool = False, macro_values: bool = False) -> DataFrame:
+    """The loan fact; the income band and macro values only when the
+    caller reads them."""
+    return etl.fact_loans(etl.loans_processed(_inputs(spark, base), income_band=income_band,
+                                              macro_values=macro_values))
 
 
 def executive_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -295,7 +300,7 @@ def macro_join_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_loans_macro_null_check(spark: SparkSession, base: str) -> DataFrame:
     """Share of loans without macro values."""
-    return reports.fact_loans_macro_null_check(_fact_loans(spark, base))
+    return reports.fact_loans_macro_null_check(_fact_loans(spark, base, macro_values=True))
 
 
 def loan_input_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -403,8 +408,9 @@ def complaints_ewma_trend(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- portfolio
 
 def _processed_loans(spark: SparkSession, base: str, income_band: bool = False) -> DataFrame:
-    """Processed loans; the income band only when the caller reads it."""
-    return etl.loans_processed(_inputs(spark, base), income_band=income_band)
+    """Processed loans without macro values; the income band only when the
+    caller reads it."""
+    return etl.loans_processed(_inputs(spark, base), income_band=income_band, macro_values=False)
 
 
 def duplicate_loan_report(spark: SparkSession, base: str) -> DataFrame:
@@ -550,7 +556,7 @@ def fact_loans_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
     """Write the loan fact partitioned by issue month and report the rows
     of each partition as read back."""
     path = shared_path(spark, "layout", "fact_loans")
-    write_partitioned(_fact_loans(spark, base, income_band=True), path, "issue_month_start", ["loan_purpose", "grade", "loan_status"])
+    write_partitioned(_fact_loans(spark, base, income_band=True, macro_values=True), path, "issue_month_start", ["loan_purpose", "grade", "loan_status"])
     back = spark.read.parquet(path)
     return back.groupBy("issue_month_start").agg(F.count(F.lit(1)).alias("row_count"))
 
