@@ -99,12 +99,12 @@ def dim_time_build(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_borrower_segment_build(spark: SparkSession, base: str) -> DataFrame:
     """Borrower segment dimension."""
-    return etl.dim_borrower_segment(etl.loans_processed(_inputs(spark, base)))
+    return etl.dim_borrower_segment(etl.loans_processed(_inputs(spark, base), macro_values=False))
 
 
 def dim_loan_product_build(spark: SparkSession, base: str) -> DataFrame:
     """Loan product dimension."""
-    return etl.dim_loan_product(etl.loans_processed(_inputs(spark, base)))
+    return etl.dim_loan_product(etl.loans_processed(_inputs(spark, base), income_band=False, macro_values=False))
 
 
 # ------------------------------------------------------------------ views
