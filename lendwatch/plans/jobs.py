@@ -445,6 +445,11 @@ def risk_macro_correlation(spark: SparkSession, base: str) -> DataFrame:
     return portfolio.risk_macro_correlation(portfolio_monthly_view(spark, base))
 
 
+def delinquency_by_grade(spark: SparkSession, base: str) -> DataFrame:
+    """Loans behind on payments per clean grade."""
+    return portfolio.delinquency_by_grade(_processed_loans(spark, base))
+
+
 def rate_outlier_loans(spark: SparkSession, base: str) -> DataFrame:
     """Loans with a rate far from their sub-grade's."""
     return portfolio.rate_outliers(_processed_loans(spark, base))

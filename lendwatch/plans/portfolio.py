@@ -10,6 +10,8 @@ from lendwatch.operators.measures import mean_flag
 
 CHARGED_OFF = "Charged Off"
 FULLY_PAID = "Fully Paid"
+# Statuses of loans behind on payments, from the grace period on.
+DELINQUENT_STATUSES = ("In Grace Period", "Late (16-30 days)", "Late (31-120 days)")
 
 
 def vintage_charge_off_rates(loans: DataFrame) -> DataFrame:
@@ -140,3 +142,19 @@ def product_exposure_by_dim(loans: DataFrame, dim: DataFrame, attrs) -> DataFram
         F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("exposure"),
         F.avg("interest_rate").alias("avg_interest_rate"),
         F.count_if(F.col("loan_status") == CHARGED_OFF).alias("charged_off"))
+
+
+def delinquency_by_grade(loans: DataFrame) -> DataFrame:
+    """Per clean grade (NULL a group): loans, loans behind on payments (in
+    grace period or late) and their share, charged-off share, and the
+    outstanding balance of the loans behind -- the early-warning view of
+    where the book is slipping."""
+    late = F.col("loan_status").isin(*DELINQUENT_STATUSES)
+    n = F.count(F.lit(1))
+    return loans.groupBy("grade_clean").agg(
+        n.alias("loans"),
+        F.count_if(late).alias("delinquent"),
+        (F.count_if(late) / n).alias("delinquent_share"),
+        (F.count_if(F.col("loan_status") == CHARGED_OFF) / n).alias("charged_off_share"),
+        F.sum(F.when(late, F.col("balance")).otherwise(F.lit(0.0))).alias("delinquent_balance"),
+    )
