@@ -10,7 +10,7 @@ rarest of either.
 
 1. Documents of similar size that share one of these words are paired, unless
    the parities of all their shingles (a bit sketch) differ in too many bits.
-   Sets that meet in a very common word are chained instead of paired.
+   Where a word is very common, the sketches are compared in blocks instead.
 2. What is paired or chained forms small clusters, whose texts are compared
    exactly in blocks of bounded size. A block returns the links that connect
    it, not all its pairs.
@@ -21,7 +21,7 @@ no comparison.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -189,38 +189,76 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sketches_allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs (a, b, chained, n, m, parities of a, parities of b), those that
-    are chained or whose sketches do not rule out a link."""
+    """Of pairs (a, b, size of a, size of b, parities of a, parities of b),
+    those whose sketches do not rule out a link."""
     for batch in batches:
-        _, _, chained, n, m, x, y = (c.to_pylist() for c in batch.columns)
-        keep = [c or 7 * parities_differ(p, q) <= i + j for c, i, j, p, q in zip(chained, n, m, x, y)]
+        keep = [7 * parities_differ(x, y) <= n + m for n, m, x, y in zip(*(c.to_pylist() for c in batch.columns[2:]))]
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
 
-def link_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect the near-duplicates of one block (id, text): exact
-    comparisons of all pairs, of which one link for each merge is returned."""
-    ids, sets = block["id"].to_numpy(), [shingles(x) for x in block["text"]]
+def connecting(ids: np.ndarray, near: Iterator[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    """Of links between a place and those near it, one for each that merges
+    two groups."""
+    group, links = np.arange(len(ids)), []
+    for i, others in near:
+        for g in np.unique(group[others]):
+            if g != group[i]:
+                links.append((ids[i], ids[others[group[others] == g][0]]))
+                group[group == g] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def link_sketches(block: pd.DataFrame) -> pd.DataFrame:
+    """Connecting links of one block (id, n, parities) between all sets whose
+    sketches and sizes allow one."""
+    n, sketches = block["n"].to_numpy(), [np.frombuffer(x, np.uint8) for x in block["parities"]]
+    lengths = np.array([len(x) for x in sketches])
+
+    def near() -> Iterator[tuple[int, np.ndarray]]:
+        for length in np.unique(lengths):  # similar sizes have sketches of one length or the next
+            places = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            folded = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, length), axis=0) for i in places])
+            for i, own in zip(places, folded):
+                if lengths[i] == length:
+                    similar = 4 * np.minimum(n[i], n[places]) >= 3 * np.maximum(n[i], n[places])
+                    differ = np.bitwise_count(folded[similar] ^ own).sum(axis=1, dtype=np.int64)
+                    yield i, places[similar][7 * differ <= n[places][similar] + n[i]]
+
+    return connecting(block["id"].to_numpy(), near())
+
+
+def link_texts(block: pd.DataFrame) -> pd.DataFrame:
+    """Connecting links of one block (id, text) between all near-duplicates,
+    by exact comparison of their sets."""
+    sets = [shingles(x) for x in block["text"]]
     sizes = np.array([len(x) for x in sets])
     values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
-    group, links = np.arange(len(sets)), []
-    for i, own in enumerate(sets):
-        first, last = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-        shared = last - first > 1
-        if not shared.any():
-            continue
-        common = np.zeros(len(sets), np.int64)
-        first, count = first[shared], (last - first)[shared]
-        at = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-        common += np.bincount(owners[at], minlength=len(sets))
-        near = np.flatnonzero(100 * common[:i] >= 75 * (sizes[:i] + sizes[i] - common[:i]))
-        for g in np.unique(group[near]):
-            if g != group[i]:
-                links.append((ids[i], ids[near[group[near] == g][0]]))
-                group[group == g] = group[i]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    def near() -> Iterator[tuple[int, np.ndarray]]:
+        for i, own in enumerate(sets):
+            first, last = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+            shared = last - first > 1
+            first, count = first[shared], (last - first)[shared]
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owners[at], minlength=len(sets))[:i]
+            yield i, np.flatnonzero(100 * common >= 75 * (sizes[:i] + sizes[i] - common))
+
+    return connecting(block["id"].to_numpy(), near())
+
+
+def link_in_blocks(members: DataFrame, content: DataFrame, link: Callable[[pd.DataFrame], pd.DataFrame], block_size: int) -> DataFrame:
+    """Links (a, b) that ``link`` finds within clusters (id, cluster), given the
+    ``content`` of their members. A large cluster is dealt into blocks, and
+    each pair of blocks is one task's work."""
+    large = cut_lineage(members.groupBy("cluster").count().where(F.col("count") > block_size))
+    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1)).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    placed = members.join(large, "cluster", "left").select("id", "cluster", blocks.alias("blocks"), own.alias("own"))
+    dealt = content.join(placed, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = dealt.select(*content.columns, "cluster", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("beside"))
+    return block.groupBy("cluster", "block", "beside").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_components(
@@ -244,22 +282,16 @@ def near_duplicate_components(
 
     shared = texts.select("text").mapInArrow(share_words(seen, split_above), "word long, part long, set_a long, n long")
     met = shared.repartition("word", "part").sortWithinPartitions("word", "part", "set_a")
-    pairs = met.mapInArrow(meet, "a long, b long, chained boolean").groupBy("a", "b").agg(F.max("chained").alias("chained"))
-    compared = pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
-    candidates = connected_components(compared.select("a", "b", "chained", "n", "m", "x", "y").mapInArrow(sketches_allow, "a long, b long"))
+    pairs = cut_lineage(met.mapInArrow(meet, "a long, b long, chained boolean").distinct())
+    chains = connected_components(pairs.where("chained")).toDF("id", "cluster")
+    within = link_in_blocks(chains, sketches.toDF("id", "n", "parities"), link_sketches, block_size)
+    compared = pairs.where("not chained").join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+    between = compared.select("a", "b", "n", "m", "x", "y").mapInArrow(sketches_allow, "a long, b long")
+    candidates = connected_components(within.union(between))
 
     sets = documents.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first_id"))
-    clustered = cut_lineage(candidates.join(sets, candidates["node"] == sets["set_a"]).select("first_id", F.col("component").alias("cluster")))
-    large = cut_lineage(clustered.groupBy("cluster").count().where(F.col("count") > block_size))
-    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1)).cast("int")
-    placed = clustered.join(large, "cluster", "left").select(
-        "first_id", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("first_id"), blocks).cast("int").alias("own")
-    )
-    beside = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = texts.join(placed, texts["id"] == placed["first_id"]).withColumn("other", beside)
-    block = dealt.select("id", "text", "cluster", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("beside"))
-    links = block.groupBy("cluster", "block", "beside").applyInPandas(link_block, "a long, b long")
-    components = connected_components(links)
+    clustered = candidates.join(sets, candidates["node"] == sets["set_a"]).select(F.col("first_id").alias("id"), F.col("component").alias("cluster"))
+    components = connected_components(link_in_blocks(cut_lineage(clustered), texts, link_texts, block_size))
 
     resolved = cut_lineage(
         sets.join(components, sets["first_id"] == components["node"], "left").select(
