@@ -15,6 +15,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+LINKS_PER_TASK = 250_000
+
+
+def compact(links: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``links`` and count them; later steps read them in as few tasks
+    as their number asks, since a graph shrinks from round to round."""
+    links = cut_lineage(links)
+    count = links.count()
+    return links.coalesce(1 + count // LINKS_PER_TASK), count
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in ``links``, whose first two columns
     are the linked nodes; a component is named by its smallest node.
@@ -25,17 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     step gathers a component in one place. Links to oneself and links with
     a NULL end are ignored."""
     a, b = links.columns[:2]
-    links = cut_lineage(
-        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    )
+    ordered = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    links, n_links = compact(ordered.distinct())
     while True:
-        target = cut_lineage(links.groupBy("high").agg(F.min("low").alias("target")))
+        target, n_nodes = compact(links.groupBy("high").agg(F.min("low").alias("target")))
         above = target.select(F.col("high").alias("low"), F.col("target").alias("next"))
-        if links.count() == target.count() and target.join(above, target["target"] == above["low"], "left_semi").isEmpty():
+        if n_links == n_nodes and target.join(above, target["target"] == above["low"], "left_semi").isEmpty():
             return target.select(F.col("high").alias("node"), F.col("target").alias("component")).union(
                 target.select("target", "target").distinct()
             )
         jumped = links.join(above, "low", "left").select("high", F.coalesce("next", "low").alias("low"))
         beside = links.join(target, "high").where(F.col("low") != F.col("target"))
         moved = beside.select(F.greatest("low", "target").alias("high"), F.least("low", "target").alias("low"))
-        links = cut_lineage(jumped.union(moved).union(target.select("high", F.col("target").alias("low"))).distinct())
+        links, n_links = compact(jumped.union(moved).union(target.select("high", F.col("target").alias("low"))).distinct())
