@@ -39,7 +39,7 @@ def missing_profile(df: DataFrame, dataset: str) -> DataFrame:
     """``(dataset, column_name, missing_pct)`` on a 0-100 scale, unrounded."""
     n = F.count(F.lit(1))
     aliases = {c: f"_m{i}" for i, c in enumerate(df.columns)}
-    wide = df.agg(*[(F.lit(100.0) * F.count_if(missing_cell(df, c)) / n).alias(aliases[c]) for c in df.columns])
+    wide = df.agg(*[(F.try_divide(F.lit(100.0) * F.count_if(missing_cell(df, c)), n)).alias(aliases[c]) for c in df.columns])
     return long_rows(
         wide,
         [(("lit", dataset), ("lit", c), aliases[c]) for c in df.columns],

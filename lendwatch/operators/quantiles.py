@@ -1,177 +1,68 @@
-"""Exact quantiles without holding a whole group in one buffer.
+"""Exact quantiles from counts per value, at every size of table or group.
 
-Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which one task must hold at the final merge. Here the
-exact answer comes from two distributed passes:
+Equal values collapse into one counted row before anything is sorted. The
+counted rows are range-partitioned by group and value; every partition sums
+its own counts, and the totals of the partitions before it (one number each)
+turn them into ranks over the whole table. A wanted order statistic is the
+row whose ranks include it. No task holds a whole group, and a popular value
+costs no more than a rare one.
 
-1. per group: count, min, max and ``percentile_approx`` probes just below
-   and above each wanted quantile. The sketch has bounded memory and rank
-   error ``n / accuracy``, so for a group of at least ``SMALL_FACTOR x
-   accuracy`` values the probes bracket the wanted order statistics;
-   smaller groups use their whole range as the bracket;
-2. per group and quantile: the number of values below the bracket, and the
-   distinct values inside it with their counts and a running count, from
-   which the order statistics are read and interpolated.
-
-Pass 2 sorts only the distinct values inside a bracket -- at most about
-``6 n / accuracy`` values for a large group, fewer than ``SMALL_FACTOR x
-accuracy`` for a small one -- so no task holds a whole large group. For
-whole-table quantiles, a bracket holding more than ``MAX_BRACKET_ROWS``
-rows is first narrowed by re-probing inside it, which bounds the final
-sort however large the table grows.
-Results equal ``percentile``: linear interpolation between order
-statistics at position ``q (n - 1)``.
+Results equal ``percentile``: linear interpolation between order statistics
+at position ``q (n - 1)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
-# Groups smaller than this many times the accuracy are bracketed by their range.
-SMALL_FACTOR = 10
-
-
-def _brackets(vals: DataFrame, groups: list[str], qs: list[float], accuracy: int, whole_range: bool) -> DataFrame:
-    eps = 1.0 / accuracy
-    probes = []
-    for q in qs:
-        probes.extend([max(0.0, q - 3 * eps), min(1.0, q + 3 * eps)])
-    stats = vals.groupBy(*groups).agg(
-        F.count("_v").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in probes]), accuracy).alias("_probe"),
-    )
-    small = F.lit(True) if whole_range else (F.col("_n") < F.lit(SMALL_FACTOR * accuracy))
-    return stats.select(
-        *groups, "_n", "_min", "_max", "_probe",
-        F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_k", "_q"),
-    ).select(
-        *groups, "_k", "_q", "_n",
-        (F.col("_q") * (F.col("_n") - 1)).alias("_pos"),
-        F.when(small, F.col("_min")).otherwise(F.element_at("_probe", 2 * F.col("_k") + 1)).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.element_at("_probe", 2 * F.col("_k") + 2)).alias("_hi"),
-    ).withColumns({"_r0": F.floor("_pos").cast("long"), "_r1": F.ceil("_pos").cast("long")})
-
-
-def _literal_brackets(rows) -> F.Column:
-    """Whole-table brackets (one per quantile) as a literal array."""
-    return F.array(*[
-        F.struct(*[F.lit(r[c]).alias(c) for c in ("_k", "_q", "_pos", "_lo", "_hi", "_r0", "_r1")]) for r in rows
-    ])
-
-
-def _select(vals: DataFrame, brackets, groups: list[str]) -> DataFrame:
-    """``brackets`` is a DataFrame keyed by the group columns, or, without
-    groups, the collected bracket rows."""
-    if groups:
-        joined = vals.join(brackets, on=groups, how="inner")
-    else:
-        joined = vals.select("_v", F.explode(_literal_brackets(brackets)).alias("_b")).select("_v", "_b.*")
-    keys = [*groups, "_k", "_q", "_pos", "_r0", "_r1"]
-    # Rows below the bracket collapse into one row per key that sorts first;
-    # rows inside keep their value; rows above are dropped.
-    below = F.col("_v") < F.col("_lo")
-    kept = joined.where(F.col("_v") <= F.col("_hi")).select(
-        *keys, below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_v")).alias("_v"))
-    counted = kept.groupBy(*keys, "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_below").desc(), F.col("_v").asc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).withColumn("_start", F.col("_cum") - F.col("_c"))
-    covers0 = (F.col("_start") <= F.col("_r0")) & (F.col("_r0") < F.col("_cum"))
-    covers1 = (F.col("_start") <= F.col("_r1")) & (F.col("_r1") < F.col("_cum"))
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(covers0 & ~F.col("_below"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(covers1 & ~F.col("_below"), F.col("_v"))).alias("_v1"),
-    )
-    lower, upper = F.col("_r0").cast("double"), F.col("_r1").cast("double")
-    value = F.when(F.col("_r0") == F.col("_r1"), F.col("_v0")).otherwise(
-        (upper - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - lower) * F.col("_v1"))
-    ok = F.col("_v0").isNotNull() & F.col("_v1").isNotNull()
-    return picked.select(*groups, F.col("_q").alias("q"), value.alias("value"), ok.alias("_ok"))
-
 
-def _values(df: DataFrame, col: str, groups: list[str]) -> DataFrame:
-    return df.select(*[F.col(g) for g in groups], F.col(col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-
-
-def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def _ranked(df: DataFrame, col: str, groups: list[str]) -> DataFrame:
+    """(*groups, _v, _start, _end): each distinct value with the ranks it has
+    in the table sorted by group and value."""
+    values = df.select(*groups, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v")]
+    counted = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Checkpointed so that the partition of each row stays what it is.
+    ranged = counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_part").agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per partition: bounded by the partition count, so broadcast.
+    end = F.col("_offset") + F.sum("_c").over(within)
+    return ranged.join(F.broadcast(offsets), "_part").withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("_c"))
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Rows ``(*group_cols, q, value)`` for every group with at least one
-    non-NULL ``col``; groups with no value are absent. Without groups the
-    answer is computed now (see :func:`exact_quantile_list`) and returned
-    as a small DataFrame."""
+    non-NULL ``col``; groups with no value are absent."""
     groups = list(group_cols)
-    if not groups:
-        values = exact_quantile_list(df, col, qs, accuracy)
-        rows = [(float(q), v) for q, v in zip(qs, values) if v is not None]
-        return df.sparkSession.createDataFrame(rows, "q double, value double")
-    vals = _values(df, col, groups)
-    return _select(vals, _brackets(vals, groups, [float(q) for q in qs], accuracy, False), groups).drop("_ok")
-
-
-# A whole-table bracket holding more rows than this is narrowed again.
-MAX_BRACKET_ROWS = 1_000_000
-
-
-def _bracket_counts(vals: DataFrame, rows) -> dict:
-    """Per bracket: rows below it and rows inside it, in one aggregate."""
-    aggs = []
-    for r in rows:
-        lo, hi = F.lit(r["_lo"]), F.lit(r["_hi"])
-        aggs += [F.count_if(F.col("_v") < lo).alias(f"b{r['_k']}"),
-                 F.count_if((F.col("_v") >= lo) & (F.col("_v") <= hi)).alias(f"i{r['_k']}")]
-    got = vals.agg(*aggs).first()
-    return {r["_k"]: (got[f"b{r['_k']}"], got[f"i{r['_k']}"]) for r in rows}
-
-
-def _narrow(vals: DataFrame, rows, accuracy: int, limit: int) -> list:
-    """Re-probe brackets holding more than ``limit`` rows with a sketch over
-    just their rows, until each holds at most ``limit`` rows. Each round
-    shrinks a bracket by about ``accuracy / 6``."""
-    eps = 1.0 / accuracy
-    rows = [r.asDict() for r in rows]
-    for _ in range(8):
-        counts = _bracket_counts(vals, rows)
-        wide = [r for r in rows if counts[r["_k"]][1] > limit]
-        if not wide:
-            break
-        for r in wide:
-            below, inside = counts[r["_k"]]
-            p0 = max(0.0, (r["_r0"] - below) / max(inside - 1, 1) - 3 * eps)
-            p1 = min(1.0, (r["_r1"] - below) / max(inside - 1, 1) + 3 * eps)
-            sub = vals.where((F.col("_v") >= F.lit(r["_lo"])) & (F.col("_v") <= F.lit(r["_hi"])))
-            lo, hi = sub.agg(F.percentile_approx("_v", F.array(F.lit(p0), F.lit(p1)), accuracy)).first()[0]
-            r["_lo"], r["_hi"] = lo, hi
-    return rows
+    ranked = _ranked(df, col, groups)
+    spans = ranked.groupBy(*groups).agg(F.min("_start").alias("_first"), F.sum("_c").alias("_n"))
+    spans = spans.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_first", "_n",
+                         F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    position = F.col("q") * (F.col("_n") - 1)
+    wanted = spans.select("*", position.alias("_pos"), (F.col("_first") + F.floor(position)).alias("_r0"),
+                          (F.col("_first") + F.ceil(position)).alias("_r1"))
+    same = F.lit(True)
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    holds = (F.col("_start") <= F.col("_r1")) & (F.col("_r0") < F.col("_end"))
+    # One row per group and quantile: the report's own size.
+    met = ranked.join(F.broadcast(wanted), same & holds)
+    includes = lambda r: F.max(F.when((F.col("_start") <= F.col(r)) & (F.col(r) < F.col("_end")), F.col("_v")))
+    found = met.groupBy(*groups, "q", "_pos").agg(includes("_r0").alias("_v0"), includes("_r1").alias("_v1"))
+    lower, upper = F.floor("_pos").cast("double"), F.ceil("_pos").cast("double")
+    value = F.when(lower == upper, F.col("_v0")).otherwise(
+        (upper - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - lower) * F.col("_v1"))
+    return found.select(*groups, "q", value.alias("value"))
 
 
-def exact_quantile_list(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
-                        max_bracket_rows: int = MAX_BRACKET_ROWS) -> list:
+def exact_quantile_list(df: DataFrame, col: str, qs: Sequence[float]) -> list:
     """Whole-table quantiles as a Python list in the order of ``qs``; NULL
-    entries when the column has no value. The value column is persisted for
-    the passes; only a few numbers per quantile reach the driver. Brackets
-    holding more than ``max_bracket_rows`` rows are narrowed first, so the
-    final sort stays bounded however large the table. Should a bracket ever
-    miss its ranks, those quantiles are recomputed over the whole range."""
-    qs = [float(q) for q in qs]
-    vals = _values(df, col, []).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One row per quantile: materialised once, then used as literals.
-        fixed = [r for r in _brackets(vals, [], qs, accuracy, False).collect() if r["_lo"] is not None]
-        if fixed and fixed[0]["_n"] > max_bracket_rows:
-            fixed = _narrow(vals, fixed, accuracy, max_bracket_rows)
-        rows = _select(vals, fixed, []).collect() if fixed else []
-        if len(rows) < len(fixed) or any(not r["_ok"] for r in rows):
-            wide = [r for r in _brackets(vals, [], qs, accuracy, True).collect() if r["_lo"] is not None]
-            rows = _select(vals, wide, []).collect()
-    finally:
-        vals.unpersist()
-    found = {round(r["q"], 12): r["value"] for r in rows}
-    return [found.get(round(q, 12)) for q in qs]
+    entries when the column has no value."""
+    found = {r["q"]: r["value"] for r in exact_quantiles(df, col, qs).collect()}
+    return [found.get(float(q)) for q in qs]

@@ -2,53 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition, merged batch by batch.
-
-    Each Arrow batch is counted with ``value_counts`` and added to the
-    summary; when it holds more than ``k`` items, the (k+1)-th largest
-    count is subtracted from all and non-positive items are dropped. Memory
-    stays at ``k`` items plus one batch."""
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        counts = pdf[column].value_counts(dropna=True)
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > k:
-            cut = summary.nlargest(k + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({column: summary.index.astype(object), "_c": summary.to_numpy(dtype="int64")})
-
-
-def heavy_hitter_candidates(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
-    """At most ``k`` values containing every value whose frequency exceeds
-    ``rows / (k + 1)``: per-partition Misra-Gries summaries merged by
-    summing counts and keeping the ``k`` largest (the mergeable-summary
-    rule)."""
-    dtype = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInPandas(
-        lambda it: _misra_gries(it, column, k), schema=f"`{column}` {dtype}, _c long")
-    merged = summaries.groupBy(column).agg(F.sum("_c").alias("_c"))
-    return merged.orderBy(F.col("_c").desc(), F.col(column).asc()).limit(k).select(column)
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """Values holding at least ``min_share`` of all rows, with exact counts.
 
-    Candidates come from :func:`heavy_hitter_candidates` (at most ``k``
-    values, so broadcasting them is safe); a second pass counts exactly the
-    rows of the candidates."""
-    if min_share * (k + 1) <= 1:
-        raise ValueError("k must exceed 1 / min_share")
-    candidates = heavy_hitter_candidates(df, column, k)
-    total = df.count()
-    counted = df.select(column).join(F.broadcast(candidates), on=column, how="left_semi").groupBy(column).agg(
-        F.count(F.lit(1)).alias("est_rows"))
-    return counted.where(F.col("est_rows") >= F.lit(min_share * total)).select(
-        column, "est_rows", (F.col("est_rows") / F.lit(float(total) if total else None)).alias("share"))
+    Spark's ``approx_top_k`` finds the candidates with a sketch that grows with
+    1 / ``min_share`` only and misses none of them; a second pass counts the
+    candidates' rows. NULL is no value."""
+    wanted = 2 * ceil(1 / min_share)
+    sketch = df.agg(F.expr(f"approx_top_k(`{column}`, {wanted}, {max(10_000, 10 * wanted)})").alias("found"), F.count(F.lit(1)).alias("rows"))
+    found = sketch.first()
+    candidates = [r["item"] for r in found["found"] or [] if r["item"] is not None]
+    counted = df.where(F.col(column).isin(candidates)).groupBy(column).agg(F.count(F.lit(1)).alias("est_rows"))
+    return counted.where(F.col("est_rows") >= F.lit(min_share * found["rows"])).select(
+        column, "est_rows", F.try_divide(F.col("est_rows"), F.lit(float(found["rows"]))).alias("share"))

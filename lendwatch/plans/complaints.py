@@ -13,7 +13,7 @@ from lendwatch.functions.text import fill_default
 from lendwatch.operators.quantiles import exact_quantiles
 from lendwatch.operators.ranking import competition_rank
 from lendwatch.operators.upsert import latest_versions
-from lendwatch.sources.sinks import path_exists, replace_table
+from lendwatch.sources.sinks import recover_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -82,10 +82,10 @@ class ComplaintMerger:
         return f"{self.state_dir}/log"
 
     def current(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.table_path) if path_exists(self.spark, self.table_path) else None
+        return self.spark.read.parquet(self.table_path) if recover_table(self.spark, self.table_path) else None
 
     def log(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.log_path) if path_exists(self.spark, self.log_path) else None
+        return self.spark.read.parquet(self.log_path) if recover_table(self.spark, self.log_path) else None
 
     def last_committed_day(self):
         lg = self.log()

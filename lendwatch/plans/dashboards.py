@@ -20,7 +20,7 @@ from lendwatch.operators.measures import mean_flag
 def executive_kpis(fact_loans: DataFrame) -> DataFrame:
     """One row: loans, exposure, high-risk exposure and its share, and the
     high-risk, behavioural and mean interest rates."""
-    hr = F.when(F.col("high_risk_flag") == 1, F.col("loan_amount"))
+    hr = F.when(F.col("high_risk_flag") == 1, F.col("loan_amount")).otherwise(0.0)
     agg = fact_loans.agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum("loan_amount").alias("total_exposure"),

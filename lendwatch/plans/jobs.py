@@ -25,6 +25,13 @@ def _inputs(spark: SparkSession, base: str):
     return read_raw_inputs(spark, base)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write one ETL table where the full run keeps it; the table as read back."""
+    path = pipeline.table_path(shared_path(spark, "etl"), name)
+    replace_table(df, path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ ETL tables
 
 def loan_month_window(spark: SparkSession, base: str) -> DataFrame:
@@ -35,7 +42,7 @@ def loan_month_window(spark: SparkSession, base: str) -> DataFrame:
 def macro_monthly_build(spark: SparkSession, base: str) -> DataFrame:
     """Monthly macro means inside the loan window, on unemployment months."""
     inputs = _inputs(spark, base)
-    return etl.macro_monthly(inputs, etl.loan_month_window(inputs.loans))
+    return _stored(spark, "macro_monthly_processed", etl.macro_monthly(inputs, etl.loan_month_window(inputs.loans)))
 
 
 def macro_monthly_last(spark: SparkSession, base: str) -> DataFrame:
@@ -69,42 +76,51 @@ def income_quartile_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def loans_processed_build(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned loans with features, income band and macro values."""
-    return etl.loans_processed(_inputs(spark, base))
+    return _stored(spark, "loans_processed", etl.loans_processed(_inputs(spark, base)))
 
 
 def fact_loans_build(spark: SparkSession, base: str) -> DataFrame:
     """The loan fact."""
-    return etl.fact_loans(etl.loans_processed(_inputs(spark, base)))
+    return _stored(spark, "fact_loans", etl.fact_loans(etl.loans_processed(_inputs(spark, base))))
 
 
 def complaints_processed_build(spark: SparkSession, base: str) -> DataFrame:
     """The complaint feed renamed, with missing markers NULL and dates parsed."""
-    return etl.complaints_processed(_inputs(spark, base).complaints)
+    return _stored(spark, "complaints_processed", etl.complaints_processed(_inputs(spark, base).complaints))
 
 
 def fact_complaints_monthly_build(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per month of receipt."""
-    return etl.fact_complaints_monthly(etl.complaints_processed(_inputs(spark, base).complaints))
+    processed = etl.complaints_processed(_inputs(spark, base).complaints)
+    return _stored(spark, "fact_complaints_monthly", etl.fact_complaints_monthly(processed))
 
 
 def fact_complaints_by_product_month_build(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per month of receipt and product."""
-    return etl.fact_complaints_by_product_month(etl.complaints_processed(_inputs(spark, base).complaints))
+    processed = etl.complaints_processed(_inputs(spark, base).complaints)
+    return _stored(spark, "fact_complaints_by_product_month", etl.fact_complaints_by_product_month(processed))
 
 
 def dim_time_build(spark: SparkSession, base: str) -> DataFrame:
     """Observed months of loans, macro values and complaints."""
-    return pipeline.build_tables(_inputs(spark, base))["dim_time"]
+    inputs = _inputs(spark, base)
+    macro = etl.macro_monthly(inputs, etl.loan_month_window(inputs.loans))
+    monthly = etl.fact_complaints_monthly(etl.complaints_processed(inputs.complaints))
+    loans = etl.loans_processed(inputs, income_band=False, macro_values=False)
+    months = [loans.select("issue_month_start"), macro.select("month_start"), monthly.select("month_start")]
+    return _stored(spark, "dim_time", etl.dim_time(*months))
 
 
 def dim_borrower_segment_build(spark: SparkSession, base: str) -> DataFrame:
     """Borrower segment dimension."""
-    return etl.dim_borrower_segment(etl.loans_processed(_inputs(spark, base), macro_values=False))
+    loans = etl.loans_processed(_inputs(spark, base), macro_values=False)
+    return _stored(spark, "dim_borrower_segment", etl.dim_borrower_segment(loans))
 
 
 def dim_loan_product_build(spark: SparkSession, base: str) -> DataFrame:
     """Loan product dimension."""
-    return etl.dim_loan_product(etl.loans_processed(_inputs(spark, base), income_band=False, macro_values=False))
+    loans = etl.loans_processed(_inputs(spark, base), income_band=False, macro_values=False)
+    return _stored(spark, "dim_loan_product", etl.dim_loan_product(loans))
 
 
 # ------------------------------------------------------------------ views
@@ -227,7 +243,7 @@ def etl_restart_after_failure(spark: SparkSession, base: str) -> DataFrame:
     """Rerun the whole job over whatever an earlier, possibly interrupted,
     run of it left behind in its folder; every table is replaced whole, so
     the result is that of one clean run."""
-    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl_rerun"))
+    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"))
 
 
 # --------------------------------------------------------------- reports
@@ -539,9 +555,10 @@ def reporting_views_register(spark: SparkSession, base: str) -> DataFrame:
 
 
 def star_constraint_check(spark: SparkSession, base: str) -> DataFrame:
-    """Key and text-length violations of the typed star tables."""
-    tables = star.typed_star(pipeline.build_tables(_inputs(spark, base)))
-    return star.constraint_violations(tables)
+    """Load the star tables, then report key and text-length violations in
+    what the catalog holds."""
+    star_schema_load(spark, base)
+    return star.constraint_violations(star.loaded_tables(spark, STAR_DATABASE))
 
 
 def analytics_csv_export(spark: SparkSession, base: str) -> DataFrame:

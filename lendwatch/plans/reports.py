@@ -127,8 +127,8 @@ def income_missing_share(loans: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return loans.agg(
         n.alias("rows"),
-        round_half_even(F.lit(100.0) * F.count_if(inc.isNull()) / n, 2).alias("missing_pct"),
-        round_half_even(F.lit(100.0) * F.count_if(inc.isNull() | (inc <= 0)) / n, 2).alias("unusable_pct"),
+        round_half_even(F.try_divide(F.lit(100.0) * F.count_if(inc.isNull()), n), 2).alias("missing_pct"),
+        round_half_even(F.try_divide(F.lit(100.0) * F.count_if(inc.isNull() | (inc <= 0)), n), 2).alias("unusable_pct"),
     )
 
 
@@ -156,7 +156,7 @@ def macro_debug_report(inputs: RawInputs, lo: date = DEFAULT_WINDOW[0], hi: date
             F.lit(SERIES_LABELS[name]).alias("series"),
             n.alias("rows"),
             F.min(d).alias("min_date"), F.max(d).alias("max_date"),
-            round_half_even(F.lit(100.0) * F.count(v) / n, 2).alias("completeness_pct"),
+            round_half_even(F.try_divide(F.lit(100.0) * F.count(v), n), 2).alias("completeness_pct"),
             F.count_if(d.between(F.lit(lo), F.lit(hi))).alias("window_rows"),
         ))
     return _union(parts)

@@ -3,12 +3,14 @@ the reporting-view registration."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from lendwatch.functions.risk import UNKNOWN
+from lendwatch.plans.views import PRODUCT_KEYS, SEGMENT_KEYS
 from lendwatch.sources.sinks import replace_table
 
 # Declared schema of each analytics table, in declared column order.
@@ -116,31 +118,60 @@ def save_star_schema(spark: SparkSession, tables: Mapping[str, DataFrame], datab
     return counts
 
 
-def register_views(spark: SparkSession, database: str) -> dict[str, int]:
-    """Create or replace the five reporting views over the star tables of
-    ``database`` as session views, returning each view's row count.
+RISK_MEASURES = """
+    count(*) AS loan_count, CAST(sum(loan_amount) AS DOUBLE) AS exposure,
+    CAST(round(try_divide(sum(interest_rate), CAST(count(interest_rate) AS DECIMAL(20,0))), 3) AS DOUBLE) AS avg_interest_rate,
+    CAST(round(try_divide(sum(CAST(high_risk_flag AS DECIMAL(3,0))), CAST(count(*) AS DECIMAL(20,0))), 4) AS DOUBLE) AS high_risk_rate,
+    CAST(round(try_divide(sum(CAST(behavioral_risk_flag AS DECIMAL(3,0))), CAST(count(*) AS DECIMAL(20,0))), 4) AS DOUBLE) AS behavioral_risk_rate,
+    CAST(sum(CASE WHEN high_risk_flag = 1 THEN loan_amount ELSE 0 END) AS DOUBLE) AS high_risk_exposure"""
+
+
+def _risk_view(keys: Sequence[str]) -> str:
+    labels = ", ".join(f"coalesce({k}, '{UNKNOWN}') AS {k}" for k in keys)
+    groups = ", ".join(f"coalesce({k}, '{UNKNOWN}')" for k in keys)
+    return f"SELECT issue_month_start AS month_start, {labels}, {RISK_MEASURES} FROM {{db}}.fact_loans GROUP BY issue_month_start, {groups}"
+
+
+# The reporting views as text, which the catalog resolves anew at every read.
+VIEW_SQL = {
+    "vw_portfolio_monthly": """
+        SELECT l.month_start, year(l.month_start) AS year, month(l.month_start) AS month, loan_count,
+               CAST(total AS DOUBLE) AS total_exposure, CAST(risky AS DOUBLE) AS high_risk_exposure,
+               CAST(round(try_divide(risky, total), 4) AS DOUBLE) AS high_risk_exposure_pct,
+               avg_interest_rate, behavioral_risk_rate, CAST(unemployment_rate AS DOUBLE) AS unemployment_rate,
+               CAST(cpi_inflation_proxy AS DOUBLE) AS cpi_proxy, CAST(fed_funds_rate_avg AS DOUBLE) AS fed_funds_rate
+        FROM (SELECT issue_month_start AS month_start, sum(loan_amount) AS total,
+                     sum(CASE WHEN high_risk_flag = 1 THEN loan_amount ELSE 0 END) AS risky, """ + RISK_MEASURES + """
+              FROM {db}.fact_loans GROUP BY issue_month_start) l
+        LEFT JOIN {db}.fact_macro_monthly m ON l.month_start = m.month_start""",
+    "vw_risk_by_segment": _risk_view(SEGMENT_KEYS),
+    "vw_risk_by_product": _risk_view(PRODUCT_KEYS),
+    "vw_complaints_monthly": """
+        SELECT month_start, n AS complaints_count, n - before AS mom_change,
+               CAST(round(try_divide(CAST(n - before AS DECIMAL(20,0)), CAST(before AS DECIMAL(20,0))), 4) AS DOUBLE) AS mom_growth_rate
+        FROM (SELECT month_start, CAST(complaints_count AS BIGINT) AS n,
+                     lag(CAST(complaints_count AS BIGINT)) OVER (ORDER BY month_start) AS before
+              FROM {db}.fact_complaints_monthly)""",
+    "vw_complaints_product_month": f"""
+        SELECT month_start, coalesce(product, '{UNKNOWN}') AS product, CAST(complaints_count AS BIGINT) AS complaints_count
+        FROM {{db}}.fact_complaints_by_product_month""",
+}
 
-    The views are DataFrame plans over the catalog tables; the tables are
-    refreshed first so a reload is picked up."""
-    from lendwatch.plans import views
 
-    for name in STAR_TABLES:
-        spark.catalog.refreshTable(f"{database}.{name}")
-
-    def t(name: str) -> DataFrame:
-        return spark.table(f"{database}.{name}")
-
-    defs = {
-        "vw_portfolio_monthly": views.portfolio_monthly(t("fact_loans"), t("fact_macro_monthly")),
-        "vw_risk_by_segment": views.risk_by_segment(t("fact_loans")),
-        "vw_risk_by_product": views.risk_by_product(t("fact_loans")),
-        "vw_complaints_monthly": views.complaints_monthly(t("fact_complaints_monthly")),
-        "vw_complaints_product_month": views.complaints_product_month(t("fact_complaints_by_product_month")),
-    }
+def loaded_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The star tables as the catalog holds them."""
+    return {name: spark.table(f"{database}.{name}") for name in STAR_TABLES}
+
+
+def register_views(spark: SparkSession, database: str) -> dict[str, int]:
+    """Create or replace the five reporting views in ``database``, next to the
+    star tables, returning each view's row count. They are stored as SQL, so
+    any session of the catalog can read them, and a reload of the tables shows
+    without registering again."""
     counts = {}
-    for name, df in defs.items():
-        df.createOrReplaceTempView(name)
-        counts[name] = spark.table(name).count()
+    for name, sql in VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql.replace('{db}', f'`{database}`')}")
+        counts[name] = spark.table(f"{database}.{name}").count()
     return counts
 
 

@@ -49,15 +49,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def recover_table(spark: SparkSession, path: str) -> bool:
+    """Put back the version of ``path`` that an interrupted replacement had
+    moved aside. True if a table stands at ``path`` afterwards.
+
+    Everything that reads a table before it replaces it must call this first;
+    without it a stop between the two renames would look like no table."""
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
+        return True
+    aside = jvm.org.apache.hadoop.fs.Path(hidden_sibling(path, "retired-") + "*")
+    found = sorted(fs.globStatus(aside) or [], key=lambda status: status.getModificationTime())
+    return bool(found) and bool(fs.rename(found[-1].getPath(), target))
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
                   options: dict | None = None) -> None:
     """Write ``df`` as the complete new content of ``path``.
 
     The rows go to a hidden sibling folder ``.<name>.staging-<id>``; once that job has committed, the
     old folder is renamed aside, the staging folder renamed into place and
-    the old folder deleted. Readers never see a mix of versions; a crash
-    leaves either the old or the new table, plus a staging folder that the
-    next run ignores. Rerunning on unchanged input gives the same rows."""
+    the old folder deleted. Readers never see a mix of versions; after a
+    crash ``recover_table`` finds either the old or the new one. A staging
+    folder that a crash left behind is ignored. Rerunning on unchanged input gives the same rows."""
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = hidden_sibling(path, f"staging-{token}")
@@ -74,7 +88,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=N
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    had_old = bool(fs.exists(target))
+    had_old = recover_table(spark, path)
     if had_old and not fs.rename(target, retired):
         raise OSError(f"could not move aside {path}")
     if fs.exists(target):

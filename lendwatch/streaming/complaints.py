@@ -97,7 +97,7 @@ def merge_into_buckets(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCK
     if not touched:
         return
     _recover(spark, table)
-    if path_exists(spark, table):
+    if has_buckets(spark, table):
         existing = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
         merged_all = newest.unionByName(existing.select(*newest.columns))
     else:
@@ -115,6 +115,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def has_buckets(spark: SparkSession, table: str) -> bool:
+    """Whether any bucket is in place: a stop before the first one leaves an
+    empty table folder."""
+    fs, jvm = _fs(spark, table)
+    return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table}/{BUCKET}=*")))
+
+
 def _swap_buckets(spark: SparkSession, staging: str, table: str, touched) -> None:
     fs, jvm = _fs(spark, table)
     path = jvm.org.apache.hadoop.fs.Path

@@ -79,7 +79,44 @@ def test_kmeans_segments_cover_every_loan(spark, base):
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(6))
 
 
-def test_forecast_shape(spark, base):
+def test_forecast_has_every_product(spark, base):
+    fact = jobs.fact_complaints_by_product_month_build(spark, base)
+    labels = {(r[0] or "").strip().lower() for r in fact.select("product").distinct().collect()}
     f = jobs.complaint_volume_forecast(spark, base).collect()
-    products = {r["product"] for r in f}
-    assert len(f) == 3 * len(products) and all(r["forecast"] >= 0 for r in f)
+    assert {r["product"] or "" for r in f} == labels
+    assert len(f) == 3 * len(labels) and all(r["forecast"] >= 0 for r in f)
+
+
+def test_forecast_counts_absent_months_as_zero(spark):
+    from datetime import date
+
+    from lendwatch.plans.models import complaint_volume_forecast
+    rows = [(" Loans", date(2024, m, 1), 10 * m) for m in range(1, 7)] + [("loans", date(2024, 7, 1), 1)]
+    rows += [("Cards", date(2024, 1, 1), 8)]
+    df = spark.createDataFrame(rows, "product string, month_start date, complaints_count int")
+    got = {(r["product"], r["month_start"]): r["forecast"] for r in complaint_volume_forecast(df).collect()}
+    # July is partial, so the trend of 10 a month goes on from there.
+    assert got["loans", date(2024, 7, 1)] == pytest.approx(70)
+    assert got["loans", date(2024, 9, 1)] == pytest.approx(90)
+    # One complaint month in January, then none: near zero by July.
+    assert 0 <= got["cards", date(2024, 7, 1)] < 1
+
+
+def test_forecast_beats_overall_mean_on_held_out_months(spark, base):
+    from lendwatch.plans.models import complaint_volume_forecast
+    fact = jobs.fact_complaints_by_product_month_build(spark, base).where("product is not null")
+    total = {r[0]: r[1] for r in fact.groupBy("month_start").agg({"complaints_count": "sum"}).collect()}
+    months = sorted(total)
+    known = fact.where(fact["month_start"] <= months[-4])
+    forecast = {r[0]: r[1] for r in complaint_volume_forecast(known).groupBy("month_start").agg({"forecast": "sum"}).collect()}
+    mean = sum(total[m] for m in months[:-4]) / len(months[:-4])
+    error = lambda guess: sum(abs(guess(m) - total[m]) for m in months[-4:-1])
+    assert error(forecast.get) < error(lambda m: mean)
+
+
+def test_share_is_zero_without_high_risk_loans(spark):
+    from lendwatch.plans.dashboards import executive_kpis
+    schema = "loan_amount double, high_risk_flag int, behavioral_risk_flag int, interest_rate double"
+    safe = executive_kpis(spark.createDataFrame([(100.0, 0, 0, 5.0)], schema)).first()
+    assert safe["high_risk_exposure_share"] == 0.0
+    assert executive_kpis(spark.createDataFrame([], schema)).first()["high_risk_exposure_share"] is None

@@ -19,7 +19,7 @@ def test_exact_quantiles_match_numpy(spark, n):
     vals = [float(rng.choice([10, 20, 20, 30, 40, 55, 1000]) * rng.randint(1, 50)) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r["q"]: r["value"] for r in exact_quantiles(df, "x", qs, accuracy=100).collect()}
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, "x", qs).collect()}
     for q in qs:
         assert got[q] == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12, abs=1e-9)
 
@@ -30,7 +30,7 @@ def test_exact_quantiles_grouped_and_skewed(spark):
     rows += [("cold", float(v)) for v in (10, 20, 30, 40)]
     rows += [("single", 7.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "x", [0.25, 0.5, 0.9], ["g"], accuracy=200).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, "x", [0.25, 0.5, 0.9], ["g"]).collect()}
     for g in ("hot", "cold", "single"):
         vals = [x for k, x in rows if k == g]
         for q in (0.25, 0.5, 0.9):
@@ -176,12 +176,11 @@ def test_version_report_on_built_rows(spark):
     assert got == {1: (3, 2, True), 2: (2, 1, False)}
 
 
-def test_exact_quantile_brackets_narrowed_when_large(spark):
+def test_exact_quantiles_of_many_values(spark):
     from lendwatch.operators.quantiles import exact_quantile_list
     rng = random.Random(9)
     vals = [float(rng.randint(0, 100000)) for _ in range(20000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    # A tiny bound forces several narrowing rounds on a small table.
-    got = exact_quantile_list(df, "x", qs, accuracy=100, max_bracket_rows=50)
+    got = exact_quantile_list(df, "x", qs)
     assert got == pytest.approx([float(np.percentile(vals, q * 100)) for q in qs])

@@ -139,9 +139,50 @@ def test_star_schema_load_and_views(spark, data_dir, scratch):
     assert star.save_star_schema(spark, tables, "lendwatch_test_star", f"{scratch}/warehouse") == counts
     view_counts = star.register_views(spark, "lendwatch_test_star")
     assert view_counts["vw_complaints_monthly"] == counts["fact_complaints_monthly"]
-    assert bag(spark.table("vw_portfolio_monthly")) == bag(
-        views.portfolio_monthly(star.typed_load(tables["fact_loans"], star.star_schema("fact_loans")),
-                                star.typed_load(tables["fact_macro_monthly"], star.star_schema("fact_macro_monthly"))))
+    def expected(facts):
+        loans, macro, monthly, by_product = (star.typed_load(facts[n], star.star_schema(n)) for n in (
+            "fact_loans", "fact_macro_monthly", "fact_complaints_monthly", "fact_complaints_by_product_month"))
+        return {"vw_portfolio_monthly": views.portfolio_monthly(loans, macro), "vw_risk_by_segment": views.risk_by_segment(loans),
+                "vw_risk_by_product": views.risk_by_product(loans), "vw_complaints_monthly": views.complaints_monthly(monthly),
+                "vw_complaints_product_month": views.complaints_product_month(by_product)}
+
+    for name, df in expected(tables).items():
+        served = spark.table(f"lendwatch_test_star.{name}")
+        assert served.columns == df.columns and bag(served) == bag(df), name
+    # A reload with other rows shows in every view, in any session, without registering again.
+    fewer = {**tables, **{n: tables[n].limit(3) for n in ("fact_complaints_monthly", "fact_complaints_by_product_month")},
+             "fact_loans": tables["fact_loans"].where("grade = 'A'")}
+    fewer = {n: df.checkpoint() for n, df in fewer.items()}
+    star.save_star_schema(spark, fewer, "lendwatch_test_star", f"{scratch}/warehouse")
+    for name, df in expected(fewer).items():
+        assert bag(spark.newSession().table(f"lendwatch_test_star.{name}")) == bag(df), name
+
+
+def test_interrupted_replacement_is_recovered(spark, scratch):
+    """A stop between the two renames leaves the old version aside; the next
+    reader puts it back instead of starting from nothing."""
+    from lendwatch.sources.sinks import hidden_sibling, recover_table, replace_table
+    path = f"{scratch}/table"
+    assert not recover_table(spark, path)
+    replace_table(spark.range(5), path)
+    os.rename(path, hidden_sibling(path, "retired-abc"))
+    assert recover_table(spark, path) and spark.read.parquet(path).count() == 5
+    os.rename(path, hidden_sibling(path, "retired-abc"))
+    replace_table(spark.range(7), path)
+    assert spark.read.parquet(path).count() == 7 and os.listdir(scratch) == ["table"]
+
+
+def test_merge_continues_after_stop_between_renames(spark, data_dir, scratch):
+    from lendwatch.plans import complaints, etl
+    from lendwatch.sources.sinks import hidden_sibling
+    feed = etl.complaints_processed(read_raw_inputs(spark, f"{data_dir}/sf0.001").complaints)
+    merger = complaints.ComplaintMerger(spark, f"{scratch}/merge")
+    merger.merge(feed.where("year(published_at) < 2024"))
+    os.rename(merger.table_path, hidden_sibling(merger.table_path, "retired-abc"))
+    merger.merge(feed)
+    clean = complaints.ComplaintMerger(spark, f"{scratch}/clean")
+    clean.merge(feed)
+    assert bag(merger.current()) == bag(clean.current())
 
 
 def test_csv_delivery_round_trip(spark, data_dir, scratch):
