@@ -152,9 +152,9 @@ def encode(
     own space mark."""
     table = PieceTable(model_file or default_model())
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    merges = lattice_merges(cut_lineage(frequent_words(texts.select("text"), dictionary_words)), table)
+    frequent = cut_lineage(frequent_words(texts.select("text"), dictionary_words))
     known = {}
-    for word, starts in merges.toLocalIterator():
+    for word, starts in lattice_merges(frequent.repartition("word"), table).collect():
         cuts = [i for i in range(len(word) + 1) if starts >> i & 1]
         known[word] = table.numbered([word[a:b] for a, b in zip(cuts, cuts[1:])])
     shared = docs.sparkSession.sparkContext.broadcast((table, known))
