@@ -2,8 +2,8 @@
 
 Quantiles use ``percentile_approx`` (Greenwald-Khanna sketches merged
 across partitions, rank error ``1 / accuracy``); distinct counts use
-HyperLogLog++ via ``approx_count_distinct``; heavy hitters use mergeable
-Misra-Gries summaries. All keep a bounded amount of state per group.
+HyperLogLog++ via ``approx_count_distinct``; heavy hitters use Spark's
+``approx_top_k`` sketch. All keep a bounded amount of state per group.
 """
 
 from __future__ import annotations
