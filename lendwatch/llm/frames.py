@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.session import ensure_checkpoint_dir
+from lendwatch.session import ensure_checkpoint_dir, shared_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -18,10 +20,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 LINKS_PER_TASK = 250_000
 
 
-def compact(links: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``links`` and count them; later steps read them in as few tasks
-    as their number asks, since a graph shrinks from round to round."""
-    links = cut_lineage(links)
+def stored(links: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Write ``links`` as a table in ``folder`` and count them; later steps read
+    them in as few tasks as their number asks, since a graph shrinks from round
+    to round.
+
+    A table tells Spark its true size. A checkpoint keeps the size that was
+    estimated for its plan; joins multiply such estimates, so over many rounds
+    the number itself outgrows the driver's memory."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    links.write.parquet(path)
+    links = links.sparkSession.read.schema(links.schema).parquet(path)
     count = links.count()
     return links.coalesce(1 + count // LINKS_PER_TASK), count
 
@@ -35,11 +44,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     left. The rounds grow with the logarithm of the longest chain, and no
     step gathers a component in one place. Links to oneself and links with
     a NULL end are ignored."""
+    spark = links.sparkSession
+    folder = shared_path(spark, "components", uuid.uuid4().hex)
+    try:
+        return cut_lineage(joined_stars(links, folder))
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def joined_stars(links: DataFrame, folder: str) -> DataFrame:
+    """The rounds of ``connected_components``; their tables stand in ``folder``."""
     a, b = links.columns[:2]
     ordered = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links, n_links = compact(ordered.distinct())
+    links, n_links = stored(ordered.distinct(), folder)
     while True:
-        target, n_nodes = compact(links.groupBy("high").agg(F.min("low").alias("target")))
+        target, n_nodes = stored(links.groupBy("high").agg(F.min("low").alias("target")), folder)
         above = target.select(F.col("high").alias("low"), F.col("target").alias("next"))
         if n_links == n_nodes and target.join(above, target["target"] == above["low"], "left_semi").isEmpty():
             return target.select(F.col("high").alias("node"), F.col("target").alias("component")).union(
@@ -48,4 +68,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         jumped = links.join(above, "low", "left").select("high", F.coalesce("next", "low").alias("low"))
         beside = links.join(target, "high").where(F.col("low") != F.col("target"))
         moved = beside.select(F.greatest("low", "target").alias("high"), F.least("low", "target").alias("low"))
-        links, n_links = compact(jumped.union(moved).union(target.select("high", F.col("target").alias("low"))).distinct())
+        stars = target.select("high", F.col("target").alias("low"))
+        links, n_links = stored(jumped.union(moved).union(stars).distinct(), folder)
