@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,20 +92,14 @@ def risk_macro_correlation(portfolio: DataFrame, macro_columns=("unemployment_ra
     is constant."""
     df = portfolio.where(F.col("month_start").isNotNull())
     y = F.col("high_risk_exposure_pct")
-    parts = []
+    rows = []
     for c in macro_columns:
         both = y.isNotNull() & F.col(c).isNotNull()
         xs, ys = F.when(both, F.col(c)), F.when(both, y)
         n = F.count_if(both)
-        r = F.corr(xs, ys)
-        parts.append(df.agg(
-            F.lit(c).alias("macro_column"), n.alias("months"),
-            F.when((n >= min_months) & (F.stddev_pop(xs) > 0) & (F.stddev_pop(ys) > 0), r).alias("pearson_r"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        r = F.when((n >= min_months) & (F.stddev_pop(xs) > 0) & (F.stddev_pop(ys) > 0), F.corr(xs, ys))
+        rows.append(F.struct(F.lit(c).alias("macro_column"), n.alias("months"), r.alias("pearson_r")))
+    return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
 
 def rate_outliers(loans: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -118,30 +115,28 @@ def rate_outliers(loans: DataFrame, threshold: float = 3.0) -> DataFrame:
         "loan_id", "sub_grade", "interest_rate", "sub_grade_mean", z.alias("z"))
 
 
-def _null_safe_join(facts: DataFrame, dim: DataFrame, attrs) -> DataFrame:
-    cond = None
-    for a in attrs:
-        c = facts[a].eqNullSafe(dim[a])
-        cond = c if cond is None else cond & c
-    return facts.join(dim, cond, "inner")
+def _measures_by_dim(loans: DataFrame, dim: DataFrame, attrs, id_col: str, measures) -> DataFrame:
+    """``measures`` of the loans behind each id of ``dim``, which holds every
+    attribute tuple once; NULL matches NULL. Loans are aggregated per tuple
+    first, so the join sees one row for each however many loans share it."""
+    per_tuple = loans.groupBy(*[F.col(a).alias(f"_{a}") for a in attrs]).agg(*measures)
+    cond = reduce(and_, [per_tuple[f"_{a}"].eqNullSafe(dim[a]) for a in attrs])
+    return per_tuple.join(dim, cond).select(id_col, *[c for c in per_tuple.columns if not c.startswith("_")])
 
 
 def segment_exposure_by_dim(loans: DataFrame, dim: DataFrame, attrs) -> DataFrame:
-    """Exposure and risk rates per borrower segment id; loans take the id
-    whose attributes equal theirs, NULL matching NULL."""
-    joined = _null_safe_join(loans, dim, attrs)
-    return joined.groupBy("borrower_segment_id").agg(
+    """Exposure and risk rates per borrower segment id."""
+    return _measures_by_dim(loans, dim, attrs, "borrower_segment_id", [
         F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("exposure"),
-        mean_flag("high_risk_flag").alias("high_risk_rate"), mean_flag("behavioral_risk_flag").alias("behavioral_risk_rate"))
+        mean_flag("high_risk_flag").alias("high_risk_rate"), mean_flag("behavioral_risk_flag").alias("behavioral_risk_rate")])
 
 
 def product_exposure_by_dim(loans: DataFrame, dim: DataFrame, attrs) -> DataFrame:
     """Exposure, mean rate and charge-offs per loan product id."""
-    joined = _null_safe_join(loans, dim, attrs)
-    return joined.groupBy("loan_product_id").agg(
+    return _measures_by_dim(loans, dim, attrs, "loan_product_id", [
         F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("exposure"),
         F.avg("interest_rate").alias("avg_interest_rate"),
-        F.count_if(F.col("loan_status") == CHARGED_OFF).alias("charged_off"))
+        F.count_if(F.col("loan_status") == CHARGED_OFF).alias("charged_off")])
 
 
 def delinquency_by_grade(loans: DataFrame) -> DataFrame:
