@@ -177,6 +177,8 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 11, **options) -> DataFrame:
     """The documents that the mix takes, one row for each copy, dealt to the
     output shards and shuffled within them. Columns are those of ``docs``."""
-    shards = mix_sources(docs, id_col=id_col, seed=seed, **options).where("taken > 0").select(F.col(id_col).alias("_id"), F.explode("shards").alias("_shard")).distinct()
+    mix = mix_sources(docs, id_col=id_col, seed=seed, **options)
+    # the number of a copy tells those on one shard apart
+    shards = mix.select(F.col(id_col).alias("_id"), F.posexplode("shards").alias("_copy", "_shard")).distinct()
     copies = docs.join(shards, docs[id_col] == F.col("_id"))
-    return copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_shard", "_id")).select(*docs.columns)
+    return copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_shard", "_id", "_copy")).select(*docs.columns)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,15 @@ def test_mix_meets_targets_with_whole_documents(spark):
     assert all(abs(taken[s] - want[s]) <= 60 for s in want)
 
 
+@pytest.mark.parametrize("shard_words", [1 << 24, 300])
+def test_mixed_documents_hold_every_copy(spark, shard_words):
+    docs = documents(spark, [(i, "word " * (i % 7), "abc"[i % 10 // 8]) for i in range(200)])
+    options = {"block_rows": 32, "shard_words": shard_words}
+    want = {r["doc_id"]: len(r["shards"]) for r in mixing.mix_sources(docs, **options).collect() if r["shards"]}
+    got = Counter(r["doc_id"] for r in mixing.mixed_documents(docs, **options).collect())
+    assert got == want and max(want.values()) > 1
+
+
 def test_splitting_tree_keeps_every_quota(spark):
     quotas = {"a": 4000, "b": 37, None: 1}
     got = mixing.split_among_shards(spark.createDataFrame(list(quotas.items()), "source string, draws long"), 7, 1).collect()
