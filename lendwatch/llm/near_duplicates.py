@@ -6,7 +6,7 @@ Parity sketches turn that into an equality join: a sketch has a number of
 64-bit words, every shingle is XORed into one of them, and so two sketches
 differ in at most as many words as the sets do in shingles. Linked sets must
 therefore agree in a word, and one such word is among the (a + b) / 7 + 1
-rarest of either.
+rarest of either, if the words of empty places come after all others.
 
 1. Documents of similar size that share one of these words are paired, unless
    the parities of all their shingles (a bit sketch) differ in too many bits.
@@ -64,9 +64,10 @@ def shingles(text: bytes | None) -> np.ndarray:
     return total[np.append(True, total[1:] != total[:-1])]
 
 
-def sketch_words(found: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """The parity-sketch words of a set, hashed with their place, and how many
-    of them must be shared out so that any linked set meets one.
+def sketch_words(found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The parity-sketch words of a set, hashed with their place; which of them
+    stand for empty places; and how many must be shared out, those of empty
+    places last, so that any linked set meets one.
 
     Sizes fall in bands of 4**k to 4**(k+1), each with its own sketch width;
     a set whose larger partners may be in the next band also joins that one."""
@@ -84,7 +85,7 @@ def sketch_words(found: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         if len(words) < needed:
             empty = np.setdiff1d(np.arange(width, dtype=np.uint64), places)
             words, places = np.append(words, np.zeros_like(empty)), np.append(places, empty)
-        yield mixed(words + MULTIPLIER * (places * np.uint64(64) + np.uint64(band + 1))), needed
+        yield mixed(words + MULTIPLIER * (places * np.uint64(64) + np.uint64(band + 1))), words == 0, needed
         band += 1
 
 
@@ -120,7 +121,7 @@ def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             digest = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64)
             rows.append({"id": id_, "set_a": int(digest[0]), "set_b": int(digest[1]), "n_shingles": len(found), "parities": parities(found)})
             if len(found):
-                met += [counter(words) for words, _ in sketch_words(found)]
+                met += [counter(words) for words, _, _ in sketch_words(found)]
         seen += np.bincount(np.concatenate(met), minlength=COUNTERS)
         yield pa.RecordBatch.from_pylist(rows, schema=SETS)
     yield pa.RecordBatch.from_pylist([{"counter": int(i), "seen": int(seen[i])} for i in np.flatnonzero(seen)], schema=SETS)
@@ -141,9 +142,9 @@ def share_words(seen: np.ndarray, split_above: int):
                 if name in done or not len(found):
                     continue
                 done.add(name)
-                for all_words, needed in sketch_words(found):
+                for all_words, empty, needed in sketch_words(found):
                     often = seen[counter(all_words)]
-                    rarest = np.lexsort((all_words, often))[:needed]
+                    rarest = np.lexsort((all_words, often, empty))[:needed]
                     chosen, hot = all_words[rarest].view(np.int64), often[rarest] > split_above
                     ties = np.array([w for w in chosen[hot].tolist() if (w, name % 64) not in tied], np.int64)
                     tied.update((w, name % 64) for w in ties.tolist())

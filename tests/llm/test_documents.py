@@ -5,6 +5,7 @@ import random
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,15 @@ def test_near_duplicates_match_brute_force(spark, texts, options, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_whose_shingles_share_one_place(spark):
+    # seven words whose three shingles fall on one of 32 places, and the same with one word more
+    places = lambda text: len(set((near_duplicates.shingles(text.encode()) >> np.uint64(20)) % np.uint64(32)))
+    longer = (" ".join(f"w{i}x{k}" for k in range(8)) for i in range(100_000))
+    text = next(t for t in longer if (places(t.rpartition(" ")[0]), places(t)) == (1, 2))
+    docs = documents(spark, [(1, text.rpartition(" ")[0], None), (2, text, None)])
+    assert {r["component_id"] for r in near_duplicates.near_duplicate_components(docs).collect()} == {1}
+
+
 def test_exact_duplicates_match_brute_force(spark, texts):
     lower = {i: (t or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)) for i, t in texts}
     for r in exact_dedup.exact_duplicates(documents(spark, [(i, t, None) for i, t in texts])).collect():
