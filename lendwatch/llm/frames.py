@@ -1,4 +1,4 @@
-"""Shared steps of the text operators: lineage cuts and connected components."""
+"""Shared steps of the text operators: lineage cuts, row keys and connected components."""
 
 from __future__ import annotations
 
@@ -17,6 +17,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+ROWS_PER_FILE = 1 << 40
+
+
+def with_row_keys(docs: DataFrame, name: str = "row_key") -> DataFrame:
+    """Add a long that names each row and stays the same however often
+    ``docs`` is read, whatever ids the rows have.
+
+    Rows of Parquet files are named by file and by place in it, which costs no
+    storage; others are stored together with their keys."""
+    plan = docs._jdf.queryExecution().analyzed().toString().strip()
+    if not (plan.startswith("Relation ") and plan.endswith(" parquet")):
+        return cut_lineage(docs.withColumn(name, F.monotonically_increasing_id()))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, i * ROWS_PER_FILE) for i, f in enumerate(files)], "_file string, _first long")
+    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.col("_first") + F.col("_row")).alias(name))
+
+
 LINKS_PER_TASK = 250_000
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.llm.frames import cut_lineage
+from lendwatch.llm.frames import cut_lineage, with_row_keys
 
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -119,16 +119,19 @@ def mix_sources(
     block_rows: int = 4096,
     shard_words: int = 1 << 24,
     seed: int = 11,
+    key_col: str | None = None,
 ) -> DataFrame:
     """(``id_col``, size, source_size, target, taken, shards) for every row.
 
     ``size`` counts the words of the whole text, 0 for NULL; ``taken`` is the
     words that the mix takes, the document's size times its copies; ``shards``
     names the output shard of each copy. NULL is a source of its own. Rows
-    that repeat an id share a block and are taken equally often. The same
-    input and ``seed`` give the same mix on any cluster."""
+    that repeat an id share a block and are taken equally often, unless
+    ``key_col`` names a column that tells all rows apart; it is then returned
+    too. The same input and ``seed`` give the same mix on any cluster."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size")))
+    key, keys = ("key", [F.col(key_col).alias("key")]) if key_col else ("id", [])
+    sized = cut_lineage(docs.select(F.col(id_col).alias("id"), *keys, F.col(source_col).cast("string").alias("source"), size.alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     plan = cut_lineage(
@@ -136,7 +139,7 @@ def mix_sources(
             F.col("source").alias("of"), "source_size", "target", F.ceil(F.col("n") / block_rows).alias("blocks"), passes.alias("passes"), (F.col("target") - passes * F.col("source_size")).alias("rest")
         )
     )
-    placed = sized.join(plan, sized["source"].eqNullSafe(plan["of"])).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), "blocks"))
+    placed = sized.join(plan, sized["source"].eqNullSafe(plan["of"])).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id", F.when(F.col("id").isNull(), F.col(key))), "blocks"))
 
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block = placed.groupBy("source", "block", "blocks", "passes", "rest").agg(F.sum("size").alias("words"))
@@ -147,13 +150,13 @@ def mix_sources(
     cut = block.where("room is not null").select(F.col("source").alias("of"), F.col("block").alias("at"), "room")
     same_block = lambda other: placed["source"].eqNullSafe(other["of"]) & (placed["block"] == other["at"])
     last = placed.join(cut, same_block(cut)).groupBy("source", "room")
-    order = F.array_sort(F.collect_list(F.struct(F.xxhash64(F.lit(seed + 1), "id").alias("order"), "id", "size")))
+    order = F.array_sort(F.collect_list(F.struct(F.xxhash64(F.lit(seed + 1), "id").alias("order"), *dict.fromkeys(["id", key]), "size")))
     none = F.filter(order, lambda d: F.lit(False))
     fit = F.aggregate(
         order,
         F.struct(F.col("room").alias("room"), none.alias("taken")),
         lambda s, d: F.when(d["size"] <= s["room"], F.struct((s["room"] - d["size"]).alias("room"), F.concat(s["taken"], F.array(d)).alias("taken"))).otherwise(s),
-        lambda s: s["taken"]["id"],
+        lambda s: s["taken"][key],
     )
     fitting = last.agg(fit.alias("ids")).select(F.explode("ids").alias("fits")).distinct()
 
@@ -168,17 +171,17 @@ def mix_sources(
     turns = F.array_sort(F.collect_list(F.struct("turn", "shard")))["shard"]
     targets = cut_lineage(met.groupBy("source", "block", "room").agg(turns.alias("shards")).select(F.col("source").alias("of"), F.col("block").alias("at"), "shards", F.col("room").isNotNull().alias("cut")))
 
-    joined = placed.drop("of").join(targets, same_block(targets), "left").join(cut_lineage(fitting), F.col("id") == F.col("fits"), "left")
+    joined = placed.drop("of").join(targets, same_block(targets), "left").join(cut_lineage(fitting), F.col(key) == F.col("fits"), "left")
     whole = F.coalesce("shards", F.array().cast("array<int>"))
     taken = F.when(F.col("cut") & F.col("fits").isNull(), F.slice(whole, 1, F.greatest(F.size(whole) - 1, F.lit(0)))).otherwise(whole)
-    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size(taken)).alias("taken"), taken.alias("shards"))
+    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.size(taken)).alias("taken"), taken.alias("shards"), *(F.col(key).alias(key_col) for _ in keys))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 11, **options) -> DataFrame:
     """The documents that the mix takes, one row for each copy, dealt to the
     output shards and shuffled within them. Columns are those of ``docs``."""
-    mix = mix_sources(docs, id_col=id_col, seed=seed, **options)
-    # the number of a copy tells those on one shard apart
-    shards = mix.select(F.col(id_col).alias("_id"), F.posexplode("shards").alias("_copy", "_shard")).distinct()
-    copies = docs.join(shards, docs[id_col] == F.col("_id"))
-    return copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_shard", "_id", "_copy")).select(*docs.columns)
+    keyed = with_row_keys(docs, "_row_key")
+    mix = mix_sources(keyed, id_col=id_col, seed=seed, key_col="_row_key", **options)
+    shards = mix.select("_row_key", F.posexplode("shards").alias("_copy", "_shard"))
+    order = F.xxhash64(F.lit(seed), "_shard", id_col, "_copy", F.when(F.col(id_col).isNull(), F.col("_row_key")))
+    return keyed.join(shards, "_row_key").repartition("_shard").sortWithinPartitions("_shard", order).select(*docs.columns)

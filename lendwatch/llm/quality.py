@@ -104,9 +104,10 @@ def fit_rules(
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", threshold: float = 0.7, labelled_rows: int = LABELLED_ROWS
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", threshold: float = 0.7, labelled_rows: int = LABELLED_ROWS, key_col: str | None = None
 ) -> DataFrame:
-    """(``id_col``, held_out, score, predicted) for every row of ``docs``.
+    """(``id_col``, held_out, score, predicted) for every row of ``docs``, and
+    its ``key_col`` if one is given.
 
     Only the text is scored. A quarter of the ids, those whose CRC-32 leaves 2
     when divided by 4, is held out of training; of the other labelled rows, at
@@ -114,9 +115,10 @@ def score_quality(
     ids. Empty and NULL texts get a score too; a row without an id is not
     held out and takes no part in training."""
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    measured = cut_lineage(docs.select(F.col(id_col), held_out.alias("held_out"), *(c.alias(n) for n, c in text_statistics(F.col(text_col)).items())))
-    names = measured.columns[2:]
+    statistics, keys = text_statistics(F.col(text_col)), [key_col] if key_col else []
+    measured = cut_lineage(docs.select(F.col(id_col), held_out.alias("held_out"), *(c.alias(n) for n, c in statistics.items()), *keys))
+    names = list(statistics)
     known = measured.where(~F.col("held_out")).join(labels.select(id_col, F.col(label_col).alias("label")), id_col)
     sample = known.orderBy(F.xxhash64(id_col), *names).limit(labelled_rows)
     score = fit_rules(sample, names, "label").score()
-    return measured.select(id_col, "held_out", score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return measured.select(id_col, "held_out", score.alias("score"), *keys).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
