@@ -51,9 +51,9 @@ def kind(c: str) -> int:
 
 def features(text: str, start: int, end: int, path: str | None, words: frozenset[str]) -> list[float]:
     run = text[start:end]
-    kinds = [kind(c) for c in run[:256]]
+    kinds = [kind(c) for c in run]
     turns = sum(a != b for a, b in zip(kinds, kinds[1:])) / len(kinds)
-    values = [float(len(run)), turns, kinds.count(2) / len(kinds), kinds.count(1) / len(kinds), len(set(run)) / len(run), coverage(run[:256], words)]
+    values = [float(len(run)), turns, kinds.count(2) / len(kinds), kinds.count(1) / len(kinds), len(set(run)) / len(run), coverage(run, words)]
     neighbours, places = [0.0] * NEIGHBOUR_SLOTS, [0.0] * PATH_SLOTS
     before, after = WORD.findall(text, max(0, start - 40), start)[-3:], WORD.findall(text, end, end + 40)[:1]
     for side, found in (("before ", before), ("after ", after)):
