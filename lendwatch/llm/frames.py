@@ -17,6 +17,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+ROWS_TO_BROADCAST = 100_000
+
+
+def beside(small: DataFrame) -> DataFrame:
+    """Mark ``small``, which must be stored already, for sending to every
+    executor if it has few rows; else Spark shuffles it like any other."""
+    return F.broadcast(small) if small.count() <= ROWS_TO_BROADCAST else small
+
+
 ROWS_PER_FILE = 1 << 40
 
 

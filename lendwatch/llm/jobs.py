@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.llm import exact_dedup, html_text, mixing, near_duplicates, pieces, quality, token_lengths, token_shards, top_k
+from lendwatch.llm import (
+    divergence,
+    exact_dedup,
+    html_text,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    quality_rules,
+    token_lengths,
+    token_shards,
+    top_k,
+)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,3 +73,13 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document as SentencePiece ids, checked by decoding them."""
     return pieces.encode(table(spark, base, "documents"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of a language are apart, and by which terms."""
+    return divergence.source_divergence(table(spark, base, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, whether it keeps to the quality rules."""
+    return quality_rules.apply_rules(table(spark, base, "documents"))
