@@ -7,7 +7,7 @@ single pass over it, without a shuffle and without Python on the executors.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +61,7 @@ def counts(text: Column) -> dict[str, Column]:
     return {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_stop_words": F.size(F.filter("words", lambda word: F.lower(word).isin(STOP_WORDS))),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
@@ -72,20 +72,28 @@ def counts(text: Column) -> dict[str, Column]:
 
 def with_repeated_words(texts: DataFrame, size: int = 3) -> DataFrame:
     """Add ``n_repeat_words``: the words in runs of ``size`` words that stand
-    in the text at least twice. Sorting the runs brings equal ones together; a
-    hash before the words decides nearly all comparisons at once."""
-
-    def run(word: Column, i: Column) -> Column:
-        words = [word, *(F.get("words", i + k) for k in range(1, size))]
-        return F.struct(F.struct(F.xxhash64(*words), *words).alias("run"), i.alias("at"))
-
-    runs = F.transform(F.slice("words", F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(0))), run)
-    texts = texts.withColumn("runs", F.sort_array(runs))
-    beside = lambda x, i: (x["run"] == F.get("runs", i - 1)["run"]) | (x["run"] == F.get("runs", i + 1)["run"])
-    texts = texts.withColumn("repeated", F.sort_array(F.transform(F.filter("runs", lambda x, i: F.coalesce(beside(x, i), F.lit(False))), lambda x: x["at"])))
+    in the text at least twice. Half a hash of each run and its place make one
+    number; in the order of these numbers, a run that occurs again has a
+    neighbour with its hash. Only such runs are then compared by their words."""
+    word_at = lambda i, k: F.get("words", i.cast("int") + k)
+    half = lambda x: F.shiftright(x, 32)
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(0)))
+    hashed = F.transform(starts, lambda word, i: F.shiftleft(half(F.xxhash64(word, *(word_at(i, k) for k in range(1, size)))), 32).bitwiseOR(i.cast("long")))
+    texts = texts.withColumn("hashed", F.sort_array(hashed))
+
+    def beside_equal(column: str, part: Callable[[Column], Column]) -> Column:
+        equal = lambda x, i: (part(x) == part(F.get(column, i - 1))) | (part(x) == part(F.get(column, i + 1)))
+        return F.filter(column, lambda x, i: F.coalesce(equal(x, i), F.lit(False)))
+
+    def run(x: Column) -> Column:
+        at = x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        return F.struct(F.struct(*(word_at(at, k) for k in range(size))).alias("run"), at.alias("at"))
+
+    texts = texts.withColumn("runs", F.sort_array(F.transform(beside_equal("hashed", half), run)))
+    texts = texts.withColumn("repeated", F.sort_array(F.transform(beside_equal("runs", lambda x: x["run"]), lambda x: x["at"])))
     start = F.struct(F.lit(-size).alias("last"), F.lit(0).alias("n"))
     covered = F.aggregate("repeated", start, lambda s, at: F.struct(at.alias("last"), (s["n"] + F.least(F.lit(size), at - s["last"])).alias("n")), lambda s: s["n"])
-    return texts.withColumn("n_repeat_words", covered).drop("runs", "repeated")
+    return texts.withColumn("n_repeat_words", covered).drop("hashed", "runs", "repeated")
 
 
 def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[Rule] = RULES, least_words: int = 50, most_repeated: int = 50) -> DataFrame:

@@ -151,5 +151,5 @@ def test_rules_tell_prose_from_junk(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     got = {r["doc_id"]: (r["kept"], r["broken_rules"]) for r in quality_rules.apply_rules(docs).collect()}
     assert got == {i: (not broken, broken) for i, broken in enumerate(texts.values())}
-    assert quality_rules.apply_rules(docs, rules=[]).where("not kept").count() == 0
+    assert quality_rules.apply_rules(docs, rules=[]).where("kept = base_failed").count() == 0
     assert quality_rules.apply_rules(docs.limit(0)).count() == 0
