@@ -30,6 +30,7 @@ from lendwatch.llm.frames import cut_lineage
 SPACE = "▁"
 LONGEST_WORD = 62
 DICTIONARY_WORDS = 1 << 18
+TEXTS_AT_ONCE = 256
 
 
 def default_model() -> str:
@@ -162,7 +163,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = shared.value
         rare = lru_cache(1 << 17)(lambda word: table.numbered(table.merged(word)))
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             texts = batch.column(1).to_pylist()
             ids = [b"".join([known.get(w) or rare(w) for w in words_of(text)]) for text in texts]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)

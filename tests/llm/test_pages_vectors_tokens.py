@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -22,8 +23,30 @@ def test_article_without_its_surroundings():
     page = """<title>t</title><header><h1>Site</h1></header><nav>menu</nav><div class="cookie-notice">ok?</div>
       <article><header><h2>Head &amp; tail</h2><p>by line</header><p>one<br>two <i>th</i>ree<p class=ad>buy<p>four
       <form>name</form><script>var a = "<p>no</p>"</script><section class="comments"><p>first!</section></article><footer>f"""
-    assert html_text.page_lines(page) == (True, ["Head & tail", "one two three", "four"])
-    assert html_text.page_lines(None) == (False, [])
+    assert html_text.page_lines(page)[:2] == (True, ["Head & tail", "one two three", "four"])
+    assert html_text.page_lines(None) == (False, [], [])
+
+
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ('<article class="post hentry category-social"><p>text</article>', ["text"]),
+        ('<body class="has-comments sidebar"><article class="post has-comments"><p>text</article>', ["text"]),
+        ('<article><p title="a hidden gem">one <a title="hidden menu">two</a><p data-id="menu">three</article>', ["one two", "three"]),
+        ('<article><p>text</p><div class="comment-list"><article class="comment"><p>first!</article></div><div id="cookieBanner">ok</div></article>', ["text"]),
+        ("<article><p>1 < 2 and a<b</p><p>next</article>", ["1 < 2 and a", "next"]),
+        ('<main><p class="x" "odd>a</p>b</main>', ["a", "b"]),
+    ],
+)
+def test_articles_are_kept_whatever_their_classes(page, want):
+    assert html_text.page_lines(page)[:2] == (True, want)
+
+
+@pytest.mark.parametrize("part", ["<b text ", "</i>", "<b>", "<p><b>", '<a "', "<a ' > \" ", "<!-", "<div>", "</div x"])
+def test_long_pages_of_unclosed_tags_take_seconds(part):
+    start = time.process_time()
+    html_text.page_lines("<article>words" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
 
 
 def test_longest_common_subsequence():
@@ -38,12 +61,23 @@ def test_longest_common_subsequence():
         assert len(kept) == table[-1][-1] and all(a[i] in rest for i in kept)
 
 
-def test_unmarked_pages_lose_lines_of_their_nearest_neighbour(spark):
-    page = lambda body: f"<div>Welcome</div><p>{body}</p><div>All rights reserved</div>"
-    rows = [(1, "http://h.example/a/1", page("one")), (2, "http://h.example/a/2", page("two")), (3, "http://other.example/", page("three")), (4, None, page("four")), (5, "http://h.example/b", None)]
-    got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    whole = "Welcome\n\n{}\n\nAll rights reserved"
-    assert got == {1: "one", 2: "two", 3: whole.format("three"), 4: whole.format("four"), 5: ""}
+def test_unmarked_pages_lose_the_elements_their_site_repeats(spark):
+    page = lambda *body: "<div>Welcome</div>" + "".join(f"<p>{x}</p>" for x in body) + "<div>All rights reserved</div>"
+    rows = [(i, f"http://h.example/a/{i}", page(f"one {i}", "said twice" if i in (1, 2) else f"two {i}", f"three {i}")) for i in range(1, 5)]
+    rows += [(5, "http://other.example/", page("alone")), (6, None, page("nowhere")), (7, "http://h.example/b", None)]
+    rows += [(8, "http://copies.example/1", page("same")), (9, "http://copies.example/2", page("same"))]
+    got = {r["page_id"]: r["text"].split("\n\n") for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = lambda x: ["Welcome", x, "All rights reserved"]
+    assert got == {i: [f"one {i}", "said twice" if i < 3 else f"two {i}", f"three {i}"] for i in range(1, 5)} | {
+        5: whole("alone"), 6: whole("nowhere"), 7: [""], 8: whole("same"), 9: whole("same")
+    }
+
+
+def test_given_pages_without_their_mark_keep_their_text(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    renamed = pages.withColumn("html", F.regexp_replace("html", "(</?)article", "$1div"))
+    both = html_text.main_text(pages).join(html_text.main_text(renamed).select("page_id", F.col("text").alias("other")), "page_id")
+    assert both.count() == pages.count() and both.where("text <> other or text = ''").isEmpty()
 
 
 def test_top_k_matches_brute_force(spark):
