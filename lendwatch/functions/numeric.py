@@ -42,3 +42,9 @@ def exact_mean(c: Column | str, digits: int) -> Column:
     total = F.sum(c)
     n = F.count(c).cast("decimal(20,0)")
     return F.round(F.try_divide(total, n), digits)
+
+
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: the correlation of two columns that are NULL in the same
+    rows; NULL if either never varies, where ``corr`` fails under ANSI mode."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -56,7 +56,7 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group_cols: Se
     includes = lambda r: F.max(F.when((F.col("_start") <= F.col(r)) & (F.col(r) < F.col("_end")), F.col("_v")))
     found = met.groupBy(*groups, "q", "_pos").agg(includes("_r0").alias("_v0"), includes("_r1").alias("_v1"))
     lower, upper = F.floor("_pos").cast("double"), F.ceil("_pos").cast("double")
-    value = F.when(lower == upper, F.col("_v0")).otherwise(
+    value = F.when((lower == upper) | (F.col("_v0") == F.col("_v1")), F.col("_v0")).otherwise(
         (upper - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - lower) * F.col("_v1"))
     return found.select(*groups, "q", value.alias("value"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.dates import month_start, utc_date
@@ -186,7 +186,7 @@ def response_scorecard(current: DataFrame) -> DataFrame:
     )
 
 
-def month_index(c) -> F.Column:
+def month_index(c) -> Column:
     """Months since year 0, so calendar months are consecutive integers."""
     return F.year(c) * 12 + F.month(c) - 1
 
@@ -264,6 +264,11 @@ def state_monthly(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("complaints"), F.count("complaint_narrative").alias("with_narrative"))
 
 
+def narrative_words(text: str) -> Column:
+    """Runs of Unicode letters in lower case, without redactions (runs of ``x``)."""
+    return F.filter(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.lower), lambda w: ~w.rlike("^x+$"))
+
+
 def narrative_terms(current: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of the narratives of each product.
 
@@ -273,10 +278,7 @@ def narrative_terms(current: DataFrame, k: int = 20) -> DataFrame:
     containing it; one explode and one grouped count (combined map-side)
     then give both occurrences and documents, and the ranking window sees
     one row per word of a product."""
-    words = F.filter(
-        F.transform(F.regexp_extract_all("complaint_narrative", F.lit(r"\p{L}+"), 0), lambda w: F.lower(w)),
-        lambda w: ~w.rlike("^x+$"),
-    )
+    words = narrative_words("complaint_narrative")
     docs = current.where(F.col("complaint_narrative").isNotNull()).select(
         fill_default("product", UNKNOWN).alias("product"), F.array_sort(words).alias("_s"))
     marked = F.transform("_s", lambda w, i: F.struct(

@@ -8,28 +8,36 @@ that write tables put them below the session's shared folder
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.plans import approximate, complaints, dashboards, etl, models, pipeline, portfolio, reports, star, views
+from lendwatch.functions.dates import utc_date
+from lendwatch.plans import approximate, complaints, dashboards, drivers, etl, history, models, pipeline, portfolio, reports, signals, star, views
 from lendwatch.sources.csv import CSV_WRITE_OPTIONS, read_export
+from lendwatch.sources.published import publish, write_version
 from lendwatch.sources.sinks import input_fingerprint, replace_table, write_partitioned
 from lendwatch.sources.tables import COMPLAINTS, table_path
 from lendwatch.streaming import complaints as streams
-from lendwatch.session import ensure_checkpoint_dir, shared_path
+from lendwatch.session import delivery_database, ensure_checkpoint_dir, shared_path
 from lendwatch.sources.tables import read_raw_inputs
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, base: str):
     ensure_checkpoint_dir(spark)
     return read_raw_inputs(spark, base)
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write one ETL table where the full run keeps it; the table as read back."""
-    path = pipeline.table_path(shared_path(spark, "etl"), name)
-    replace_table(df, path)
-    return spark.read.parquet(path)
+def _stored(spark: SparkSession, base: str, **tables: DataFrame) -> DataFrame:
+    """Write tables where the full run keeps them and publish them; the first
+    one as written, which no later run changes."""
+    root = shared_path(spark, "etl")
+    versions = {name: write_version(df, pipeline.table_path(root, name)) for name, df in tables.items()}
+    publish(spark, delivery_database(base), versions)
+    return spark.read.parquet(next(iter(versions.values())))
 
 
 # ------------------------------------------------------------ ETL tables
@@ -41,8 +49,13 @@ def loan_month_window(spark: SparkSession, base: str) -> DataFrame:
 
 def macro_monthly_build(spark: SparkSession, base: str) -> DataFrame:
     """Monthly macro means inside the loan window, on unemployment months."""
+    macro = _macro_monthly(spark, base).checkpoint()
+    return _stored(spark, base, macro_monthly_processed=macro, fact_macro_monthly=macro)
+
+
+def _macro_monthly(spark: SparkSession, base: str) -> DataFrame:
     inputs = _inputs(spark, base)
-    return _stored(spark, "macro_monthly_processed", etl.macro_monthly(inputs, etl.loan_month_window(inputs.loans)))
+    return etl.macro_monthly(inputs, etl.loan_month_window(inputs.loans))
 
 
 def macro_monthly_last(spark: SparkSession, base: str) -> DataFrame:
@@ -76,29 +89,29 @@ def income_quartile_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def loans_processed_build(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned loans with features, income band and macro values."""
-    return _stored(spark, "loans_processed", etl.loans_processed(_inputs(spark, base)))
+    return _stored(spark, base, loans_processed=etl.loans_processed(_inputs(spark, base)))
 
 
 def fact_loans_build(spark: SparkSession, base: str) -> DataFrame:
     """The loan fact."""
-    return _stored(spark, "fact_loans", etl.fact_loans(etl.loans_processed(_inputs(spark, base))))
+    return _stored(spark, base, fact_loans=etl.fact_loans(etl.loans_processed(_inputs(spark, base))))
 
 
 def complaints_processed_build(spark: SparkSession, base: str) -> DataFrame:
     """The complaint feed renamed, with missing markers NULL and dates parsed."""
-    return _stored(spark, "complaints_processed", etl.complaints_processed(_inputs(spark, base).complaints))
+    return _stored(spark, base, complaints_processed=etl.complaints_processed(_inputs(spark, base).complaints))
 
 
 def fact_complaints_monthly_build(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per month of receipt."""
     processed = etl.complaints_processed(_inputs(spark, base).complaints)
-    return _stored(spark, "fact_complaints_monthly", etl.fact_complaints_monthly(processed))
+    return _stored(spark, base, fact_complaints_monthly=etl.fact_complaints_monthly(processed))
 
 
 def fact_complaints_by_product_month_build(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per month of receipt and product."""
     processed = etl.complaints_processed(_inputs(spark, base).complaints)
-    return _stored(spark, "fact_complaints_by_product_month", etl.fact_complaints_by_product_month(processed))
+    return _stored(spark, base, fact_complaints_by_product_month=etl.fact_complaints_by_product_month(processed))
 
 
 def dim_time_build(spark: SparkSession, base: str) -> DataFrame:
@@ -108,19 +121,19 @@ def dim_time_build(spark: SparkSession, base: str) -> DataFrame:
     monthly = etl.fact_complaints_monthly(etl.complaints_processed(inputs.complaints))
     loans = etl.loans_processed(inputs, income_band=False, macro_values=False)
     months = [loans.select("issue_month_start"), macro.select("month_start"), monthly.select("month_start")]
-    return _stored(spark, "dim_time", etl.dim_time(*months))
+    return _stored(spark, base, dim_time=etl.dim_time(*months))
 
 
 def dim_borrower_segment_build(spark: SparkSession, base: str) -> DataFrame:
     """Borrower segment dimension."""
     loans = etl.loans_processed(_inputs(spark, base), macro_values=False)
-    return _stored(spark, "dim_borrower_segment", etl.dim_borrower_segment(loans))
+    return _stored(spark, base, dim_borrower_segment=etl.dim_borrower_segment(loans))
 
 
 def dim_loan_product_build(spark: SparkSession, base: str) -> DataFrame:
     """Loan product dimension."""
     loans = etl.loans_processed(_inputs(spark, base), income_band=False, macro_values=False)
-    return _stored(spark, "dim_loan_product", etl.dim_loan_product(loans))
+    return _stored(spark, base, dim_loan_product=etl.dim_loan_product(loans))
 
 
 # ------------------------------------------------------------------ views
@@ -236,14 +249,14 @@ def complaint_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def etl_full_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole job and write its ten tables below the shared folder."""
-    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"))
+    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"), delivery_database(base))
 
 
 def etl_restart_after_failure(spark: SparkSession, base: str) -> DataFrame:
     """Rerun the whole job over whatever an earlier, possibly interrupted,
-    run of it left behind in its folder; every table is replaced whole, so
+    run of it left behind; its tables appear only when all are complete, so
     the result is that of one clean run."""
-    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"))
+    return pipeline.run_etl(spark, _inputs(spark, base), shared_path(spark, "etl"), delivery_database(base))
 
 
 # --------------------------------------------------------------- reports
@@ -311,7 +324,7 @@ def macro_debug_report(spark: SparkSession, base: str) -> DataFrame:
 
 def macro_join_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Missing share of each aligned macro column."""
-    return reports.macro_join_coverage(macro_monthly_build(spark, base))
+    return reports.macro_join_coverage(_macro_monthly(spark, base))
 
 
 def fact_loans_macro_null_check(spark: SparkSession, base: str) -> DataFrame:
@@ -361,6 +374,33 @@ def complaints_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     return complaints.ComplaintMerger(spark, state).merge(_processed_complaints(spark, base))
 
 
+def complaint_history_build(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each complaint with its period of validity."""
+    return _stored(spark, base, complaint_history=history.complaint_history(_processed_complaints(spark, base)))
+
+
+def _latest_published(spark: SparkSession, base: str):
+    """UTC date of the feed's last publication."""
+    return _inputs(spark, base).complaints.agg(F.max(utc_date("published_at"))).first()[0]
+
+
+def complaint_backlog_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Unanswered complaints at each month's end, as the feed stood then."""
+    versions = history.complaint_history(_processed_complaints(spark, base))
+    return history.backlog_monthly(versions, _latest_published(spark, base))
+
+
+def emerging_complaint_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Words that suddenly spread in complaint narratives."""
+    return signals.emerging_terms(_current(spark, base, ["date_received", "complaint_narrative"]))
+
+
+def complaint_risk_lead_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of complaint changes with later changes of portfolio risk."""
+    by_product = etl.fact_complaints_by_product_month(_processed_complaints(spark, base))
+    return signals.complaint_risk_lead_lag(by_product, portfolio_monthly_view(spark, base), _latest_published(spark, base))
+
+
 def complaint_late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Late publication per month of receipt."""
     return complaints.late_arrival_report(_processed_complaints(spark, base))
@@ -466,6 +506,25 @@ def delinquency_by_grade(spark: SparkSession, base: str) -> DataFrame:
     return portfolio.delinquency_by_grade(_processed_loans(spark, base))
 
 
+def portfolio_runoff_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Repayment of the open loans, month by month and per risk band."""
+    plan, left_out = portfolio.runoff_projection(_processed_loans(spark, base))
+    row = left_out.first()
+    log.info("open loans left out of the projection: %s, balance %s", row["loans"], row["balance"])
+    return plan
+
+
+def risk_driver_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Loan, borrower, behaviour and macro traits by how well each tells
+    charged-off from repaid loans."""
+    return drivers.risk_driver_ranking(etl.loans_processed(_inputs(spark, base)))
+
+
+def portfolio_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """How far each year's new loans differ from the year before, by trait."""
+    return drivers.portfolio_drift(_processed_loans(spark, base, income_band=True))
+
+
 def rate_outlier_loans(spark: SparkSession, base: str) -> DataFrame:
     """Loans with a rate far from their sub-grade's."""
     return portfolio.rate_outliers(_processed_loans(spark, base))
@@ -534,41 +593,47 @@ def complaint_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------ star and exports
 
 
-STAR_DATABASE = "lendwatch_star"
-
-
 def _counts_frame(spark: SparkSession, counts: dict, key: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), f"{key} string, row_count bigint")
 
 
+def _etl_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The ten ETL tables, written once and read back."""
+    return pipeline.write_tables(spark, _inputs(spark, base), shared_path(spark, "etl"), delivery_database(base))
+
+
+def _star_database(base: str) -> str:
+    return f"{delivery_database(base)}_star"
+
+
 def star_schema_load(spark: SparkSession, base: str) -> DataFrame:
     """Create the analytics database and load the seven star tables."""
-    tables = pipeline.build_tables(_inputs(spark, base))
-    counts = star.save_star_schema(spark, tables, STAR_DATABASE, shared_path(spark, "warehouse", STAR_DATABASE))
+    database = _star_database(base)
+    counts = star.save_star_schema(spark, _etl_tables(spark, base), database, shared_path(spark, "warehouse", database))
     return _counts_frame(spark, counts, "table_name")
 
 
 def reporting_views_register(spark: SparkSession, base: str) -> DataFrame:
     """Load the star tables, then create or replace the five views."""
     star_schema_load(spark, base)
-    return _counts_frame(spark, star.register_views(spark, STAR_DATABASE), "view_name")
+    return _counts_frame(spark, star.register_views(spark, _star_database(base)), "view_name")
 
 
 def star_constraint_check(spark: SparkSession, base: str) -> DataFrame:
-    """Load the star tables, then report key and text-length violations in
-    what the catalog holds."""
-    star_schema_load(spark, base)
-    return star.constraint_violations(star.loaded_tables(spark, STAR_DATABASE))
+    """Key and text-length violations in the star tables as last loaded; they
+    are loaded now if the catalog has none."""
+    database = _star_database(base)
+    if not all(spark.catalog.tableExists(f"{database}.{name}") for name in star.STAR_TABLES):
+        star_schema_load(spark, base)
+    return star.constraint_violations(star.loaded_tables(spark, database))
 
 
 def analytics_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the ten ETL tables as headed CSV folders below the shared folder."""
-    out = shared_path(spark, "export")
-    tables = pipeline.build_tables(_inputs(spark, base))
+    out = shared_path(spark, "export", delivery_database(base))
     counts = {}
-    for name in pipeline.ETL_TABLES:
+    for name, df in _etl_tables(spark, base).items():
         path = f"{out}/{name}"
-        df = tables[name]
         replace_table(df, path, fmt="csv", options=CSV_WRITE_OPTIONS)
         counts[name] = read_export(spark, path, df.schema).count()
     return _counts_frame(spark, counts, "table_name")

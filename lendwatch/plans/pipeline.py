@@ -2,28 +2,32 @@
 processed and seven analytics tables out.
 
 Inputs are checked before anything is written (required columns, a
-parseable loan month window). Each table is then written with
-``replace_table``, which swaps a complete new version in only after its
-write job committed, so a rerun after any interruption ends with exactly
-the outputs of one clean run. The processed loans are written once and
-reread by the loan fact and the two dimensions, which cuts their lineage
-and avoids recomputing the features.
+parseable loan month window). Each table is then written as a new version
+in a folder of its own, and all versions become the catalog's tables together
+once the last is complete. A stop at any point leaves the earlier tables as
+they were, and a rerun ends with exactly the outputs of one clean run. The
+processed loans are written once and reread by the loan fact and the two
+dimensions, which cuts their lineage and avoids recomputing the features.
 """
 
 from __future__ import annotations
 
 import logging
 import threading
+import uuid
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.operators.cleaning import require_columns
 from lendwatch.plans import etl
-from lendwatch.sources.sinks import replace_table
-from lendwatch.sources.tables import CPI, DFF, MACRO_VALUE_COLUMNS, UNRATE, RawInputs
+from lendwatch.sources.csv import ingest_csv_delivery
+from lendwatch.sources.published import publish, write_version
+from lendwatch.sources.tables import CPI, DFF, MACRO_VALUE_COLUMNS, RAW_TABLES, UNRATE, RawInputs
 
 log = logging.getLogger(__name__)
 
@@ -80,35 +84,37 @@ def table_path(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/{layer}/{name}"
 
 
-def run_etl(spark: SparkSession, inputs: RawInputs, out_root: str,
-            tables: Sequence[str] = ETL_TABLES) -> DataFrame:
-    """Write the ETL tables under ``out_root`` (``processed/`` and
-    ``analytics/``), replacing earlier versions whole. Returns
-    ``(table_name, row_count)`` read back from the written tables.
+def write_tables(spark: SparkSession, inputs: RawInputs, out_root: str, database: str,
+                 tables: Sequence[str] = ETL_TABLES) -> dict[str, DataFrame]:
+    """Write the ETL tables below ``out_root`` and publish them in
+    ``database``. Returns the versions written, which later runs leave as
+    they are.
 
     The loan branch (processed loans, loan fact, two dimensions) and the
     complaint branch (processed complaints, two facts) do not depend on
     each other, so their Spark jobs are submitted from two threads and run
     side by side; the time dimension follows once both are written."""
     window = check_inputs(inputs)
-    written: dict[str, DataFrame] = {}
+    written: dict[str, str] = {}
     lock = threading.Lock()
 
     def put(name: str, df: DataFrame) -> DataFrame:
         if name not in tables:
             return df
-        replace_table(df, table_path(out_root, name))
-        back = spark.read.parquet(table_path(out_root, name))
+        path = write_version(df, table_path(out_root, name))
         with lock:
-            written[name] = back
-        return back
+            written[name] = path
+        return spark.read.parquet(path)
 
     macro = put("macro_monthly_processed", etl.macro_monthly(inputs, window))
     put("fact_macro_monthly", macro)
 
     def loan_branch() -> DataFrame:
         loans = put("loans_processed", etl.loans_processed(inputs, macro))
-        put("fact_loans", etl.fact_loans(loans))
+        nulls = Observation("macro values of the loan fact")
+        put("fact_loans", etl.fact_loans(loans).observe(nulls, *macro_null_counts()))
+        if "fact_loans" in written:
+            report_macro_nulls(nulls.get)
         put("dim_borrower_segment", etl.dim_borrower_segment(loans))
         put("dim_loan_product", etl.dim_loan_product(loans))
         return loans
@@ -125,13 +131,41 @@ def run_etl(spark: SparkSession, inputs: RawInputs, out_root: str,
         loans, monthly = loan_future.result(), complaint_future.result()
     put("dim_time", etl.dim_time(loans.select("issue_month_start"), macro.select("month_start"),
                                  monthly.select("month_start")))
+    publish(spark, database, written)
+    return {name: spark.read.parquet(written[name]) for name in ETL_TABLES if name in written}
+
 
-    if "fact_loans" in written:
-        report_macro_nulls(written["fact_loans"])
-    rows = [(name, written[name].count()) for name in ETL_TABLES if name in written]
+def run_etl(spark: SparkSession, inputs: RawInputs, out_root: str, database: str,
+            tables: Sequence[str] = ETL_TABLES) -> DataFrame:
+    """As :func:`write_tables`; returns ``(table_name, row_count)`` of the
+    tables as written."""
+    rows = [(name, df.count()) for name, df in write_tables(spark, inputs, out_root, database, tables).items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def filled_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count, filled_values)``: rows and non-NULL cells."""
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        cells = reduce(add, [F.count(F.col(f"`{c}`")) for c in df.columns])
+        return df.agg(F.count(F.lit(1)).alias("row_count"), cells.alias("filled_values")).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, [counted(name, df) for name, df in tables.items()])
+
+
+def run_csv_delivery(spark: SparkSession, csv_paths: Mapping[str, str], out_root: str, database: str) -> DataFrame:
+    """The whole job from headed CSV files (raw table name -> file or
+    folder): ingests them into typed raw tables in a new folder, then writes
+    the ten ETL tables from those. Returns rows and non-NULL cells of all
+    fifteen. A missing file fails the job before anything is written."""
+    missing = set(RAW_TABLES) - set(csv_paths)
+    if missing:
+        raise ValueError(f"no file given for {sorted(missing)}")
+    base = f"{out_root.rstrip('/')}/raw/{uuid.uuid4().hex}"
+    ingest_csv_delivery(spark, {name: csv_paths[name] for name in RAW_TABLES}, base)
+    inputs = RawInputs.from_folder(spark, base)
+    return filled_values(inputs.by_name() | write_tables(spark, inputs, out_root, database))
+
+
 def macro_null_shares(fact: DataFrame) -> DataFrame:
     """``(column_name, null_pct)`` for the three macro columns of the loan
     fact, in one aggregate."""
@@ -143,10 +177,14 @@ def macro_null_shares(fact: DataFrame) -> DataFrame:
     ).select("s.column_name", "s.null_pct")
 
 
-def report_macro_nulls(fact: DataFrame) -> None:
-    """Log the macro NULL shares of the loan fact; never fails the job."""
-    try:
-        for r in macro_null_shares(fact).collect():
-            log.info("fact_loans %s NULL share: %s%%", r["column_name"], r["null_pct"])
-    except Exception as exc:
-        log.warning("macro NULL check could not run: %s", exc)
+def macro_null_counts() -> list[Column]:
+    """Rows and NULLs of each macro column, to be counted while a table is written."""
+    return [F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in etl.MACRO_COLUMNS)]
+
+
+def report_macro_nulls(counted: Mapping[str, int]) -> dict[str, float]:
+    """Log and return the share of loans without each macro value, in percent."""
+    shares = {c: 100.0 * counted[c] / counted["rows"] for c in etl.MACRO_COLUMNS if counted["rows"]}
+    for name, share in shares.items():
+        log.info("fact_loans %s NULL share: %s%%", name, share)
+    return shares

@@ -5,10 +5,10 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.functions.numeric import safe_ratio
+from lendwatch.functions.numeric import pearson, safe_ratio
 from lendwatch.operators.measures import mean_flag
 
 CHARGED_OFF = "Charged Off"
@@ -97,7 +97,7 @@ def risk_macro_correlation(portfolio: DataFrame, macro_columns=("unemployment_ra
         both = y.isNotNull() & F.col(c).isNotNull()
         xs, ys = F.when(both, F.col(c)), F.when(both, y)
         n = F.count_if(both)
-        r = F.when((n >= min_months) & (F.stddev_pop(xs) > 0) & (F.stddev_pop(ys) > 0), F.corr(xs, ys))
+        r = F.when((n >= min_months) & (F.stddev_pop(xs) > 0) & (F.stddev_pop(ys) > 0), pearson(xs, ys))
         rows.append(F.struct(F.lit(c).alias("macro_column"), n.alias("months"), r.alias("pearson_r")))
     return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
 
@@ -153,3 +153,35 @@ def delinquency_by_grade(loans: DataFrame) -> DataFrame:
         (F.count_if(F.col("loan_status") == CHARGED_OFF) / n).alias("charged_off_share"),
         F.sum(F.when(late, F.col("balance")).otherwise(F.lit(0.0))).alias("delinquent_balance"),
     )
+
+
+def runoff_projection(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per future month and risk band: the open loans, the interest and
+    principal they pay and the balance left; and, as a second frame, number
+    and balance of the open loans left out because they would never be repaid
+    or lack a rate or an installment.
+
+    A loan of balance B at monthly rate i with installment P still owes
+    B (1+i)^k - P ((1+i)^k - 1) / i after k payments, so its whole schedule
+    follows without stepping through the months."""
+    i, b, p = F.col("interest_rate") / 1200, F.col("balance"), F.col("installment")
+    payable = F.coalesce((p > b * i) & (i >= 0), F.lit(False))
+    opened = loans.where(b > 0).select("risk_band", b.alias("b"), p.alias("p"), i.alias("i"), payable.alias("payable"))
+    left_out = opened.where("not payable").agg(F.count(F.lit(1)).alias("loans"), F.coalesce(F.sum("b"), F.lit(0.0)).alias("balance"))
+
+    i, b, p, k = F.col("i"), F.col("b"), F.col("p"), F.col("months_ahead")
+    exact = F.when(i == 0, b / p).otherwise(-F.log1p(-b * i / p) / F.log1p(i))
+    # A balance that the last installment just repays must not leave a month of rounding.
+    payments = F.greatest(F.ceil(exact - 1e-9), F.lit(1)).cast("int")
+    months = opened.where("payable").withColumn("payments", payments).withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.col("payments"))))
+
+    def owed(n: Column) -> Column:
+        growth = F.expm1(n * F.log1p(i))
+        return F.when(i == 0, b - n * p).otherwise(b + growth * (b - p / i))
+
+    before = owed(k - 1)
+    after = F.when(k == F.col("payments"), 0.0).otherwise(owed(k))
+    paid = months.select("months_ahead", "risk_band", (before * i).alias("interest"), (before - after).alias("principal"), after.alias("after"))
+    plan = paid.groupBy("months_ahead", "risk_band").agg(
+        F.count(F.lit(1)).alias("open_loans"), F.sum("interest").alias("interest"), F.sum("principal").alias("principal"), F.sum("after").alias("closing_balance"))
+    return plan, left_out

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from lendwatch.functions.risk import UNKNOWN
 from lendwatch.plans.views import PRODUCT_KEYS, SEGMENT_KEYS
-from lendwatch.sources.sinks import replace_table
+from lendwatch.sources.published import publish, write_version
 
 # Declared schema of each analytics table, in declared column order.
 STAR_SCHEMAS: dict[str, str] = {
@@ -99,23 +99,17 @@ def typed_star(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def save_star_schema(spark: SparkSession, tables: Mapping[str, DataFrame], database: str,
                      location: str) -> dict[str, int]:
-    """Create ``database`` if absent, then drop and recreate each star table
-    loaded by name into its declared types. Data goes to
-    ``<location>/<table>`` through an atomic replacement, then the catalog
-    entry is recreated over it. Returns each table's row count."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    counts = {}
+    """Load the star tables by name into their declared types and publish
+    them in ``database``, all at once; their files go below ``location``.
+    Returns each table's row count."""
+    versions = {}
     for name in STAR_TABLES:
-        if name not in tables:
-            continue
-        schema = star_schema(name)
-        typed = typed_load(tables[name], schema).select(*[f.name for f in schema.fields])
-        path = f"{location.rstrip('/')}/{name}"
-        replace_table(typed, path)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-        counts[name] = spark.table(f"{database}.{name}").count()
-    return counts
+        if name in tables:
+            schema = star_schema(name)
+            typed = typed_load(tables[name], schema).select(*[f.name for f in schema.fields])
+            versions[name] = write_version(typed, f"{location.rstrip('/')}/{name}")
+    publish(spark, database, versions)
+    return {name: spark.table(f"{database}.{name}").count() for name in versions}
 
 
 RISK_MEASURES = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
@@ -40,6 +42,12 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "lendwatch", *parts])
 
 
+def delivery_database(base: str) -> str:
+    """Name of the database for the tables built from the inputs in ``base``,
+    so that two deliveries do not replace each other's tables."""
+    return f"lendwatch_{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:8]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: register the configured shared
     folder with the SparkContext when none is registered yet."""

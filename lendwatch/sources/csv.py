@@ -12,11 +12,15 @@ empty field and dates as ``yyyy-MM-dd``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructType, _parse_datatype_string
 
 from lendwatch.functions.text import null_if_missing
+from lendwatch.sources.sinks import replace_table
+from lendwatch.sources.tables import RAW_SCHEMAS, table_path
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -55,16 +59,16 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
             reader = reader.option(k, v)
     raw = reader.csv(path)
     cleaned = raw.select([null_if_missing(F.col(f"`{c}`")).alias(c) for c in raw.columns])
-    if schema is None:
-        return cleaned
+    return cleaned if schema is None else typed_by_name(cleaned, schema)
+
+
+def typed_by_name(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order, as far as ``df`` has them, cast
+    with ``try_cast``; further columns follow as text."""
     types = {f.name: f.dataType for f in schema.fields}
-    return cleaned.select(
-        [
-            F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types and not isinstance(types[c], StringType)
-            else F.col(f"`{c}`")
-            for c in cleaned.columns
-        ]
-    )
+    ordered = [c for c in types if c in df.columns] + [c for c in df.columns if c not in types]
+    typed = lambda c: F.col(f"`{c}`") if isinstance(types.get(c, StringType()), StringType) else F.col(f"`{c}`").try_cast(types[c])
+    return df.select([typed(c).alias(c) for c in ordered])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
@@ -98,24 +102,33 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reader.csv(path)
 
 
+def plain_name(header: str) -> str:
+    """A published header without case, spaces or signs: ``Timely response?``
+    and ``timely_response`` are the same."""
+    return re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+
+
+def with_table_names(df: DataFrame, schema: StructType) -> DataFrame:
+    """Rename the columns whose headers match a column of ``schema``, in any
+    order; others keep their header."""
+    names = {plain_name(f.name): f.name for f in schema.fields}
+    return df.withColumnsRenamed({c: names[plain_name(c)] for c in df.columns if plain_name(c) in names})
+
+
 def ingest_csv_delivery(spark: SparkSession, csv_paths: dict, out_base: str) -> dict:
     """Convert a delivery of headed CSV files into the Parquet tables the
     jobs read: ``csv_paths`` maps raw table names (see ``RAW_SCHEMAS``) to
-    CSV files or folders; each becomes ``<out_base>/<name>.parquet``, typed
-    by column name, with missing markers as NULL, replacing any earlier
-    version whole. Multi-line CSV cannot be split, so this runs once per
-    delivery and every later job reads the columnar copy. Returns row
-    counts."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    from lendwatch.sources.sinks import replace_table
-    from lendwatch.sources.tables import RAW_SCHEMAS, table_path
-
+    CSV files or folders; each becomes ``<out_base>/<name>.parquet``, named
+    and typed by its headers, with missing markers as NULL, replacing any
+    earlier version whole. All files are opened before the first table is
+    written, so a missing one fails the delivery as a whole. Multi-line CSV
+    cannot be split, so this runs once per delivery and every later job
+    reads the columnar copy. Returns row counts."""
+    schemas = {name: _parse_datatype_string(RAW_SCHEMAS[name]) for name in csv_paths}
+    opened = {name: with_table_names(csv_scan(spark, path), schemas[name]) for name, path in csv_paths.items()}
     counts = {}
-    for name, path in csv_paths.items():
-        schema = _parse_datatype_string(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else None
-        df = csv_scan(spark, path, schema)
+    for name, df in opened.items():
         out = table_path(out_base, name)
-        replace_table(df, out)
+        replace_table(typed_by_name(df, schemas[name]), out)
         counts[name] = spark.read.parquet(out).count()
     return counts

@@ -5,12 +5,14 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lendwatch.functions.dates import utc_date
 from lendwatch.operators.upsert import latest_versions
-from lendwatch.plans import complaints, etl, pipeline
-from lendwatch.sources import sinks
+from lendwatch.plans import complaints, etl, jobs, pipeline
+from lendwatch.session import delivery_database
+from lendwatch.sources import published
 from lendwatch.sources.csv import CSV_WRITE_OPTIONS, read_export
 from lendwatch.sources.sinks import replace_table, write_partitioned
 from lendwatch.sources.tables import read_raw_inputs
@@ -32,29 +34,57 @@ def test_replace_table_swaps_whole_versions(spark, scratch):
 
 def test_etl_rerun_after_interruption_matches_clean_run(spark, data_dir, scratch, monkeypatch):
     inputs = read_raw_inputs(spark, f"{data_dir}/sf0.001")
-    clean = {r[0]: r[1] for r in pipeline.run_etl(spark, inputs, f"{scratch}/clean").collect()}
+    run = lambda name: {r[0]: r[1] for r in pipeline.run_etl(spark, inputs, f"{scratch}/{name}", f"lendwatch_test_{name}").collect()}
+    clean = run("clean")
 
     # Interrupt a run after four tables have been written.
     calls = {"n": 0}
-    real = sinks.replace_table
+    real = published.write_version
 
-    def failing(df, path, **kw):
+    def failing(df, location):
         calls["n"] += 1
         if calls["n"] == 5:
             raise RuntimeError("stopped")  # simulated crash for the test
-        return real(df, path, **kw)
+        return real(df, location)
 
-    monkeypatch.setattr(pipeline, "replace_table", failing)
+    monkeypatch.setattr(pipeline, "write_version", failing)
     with pytest.raises(RuntimeError):
-        pipeline.run_etl(spark, inputs, f"{scratch}/rerun")
-    monkeypatch.setattr(pipeline, "replace_table", real)
-    rerun = {r[0]: r[1] for r in pipeline.run_etl(spark, inputs, f"{scratch}/rerun").collect()}
-    again = {r[0]: r[1] for r in pipeline.run_etl(spark, inputs, f"{scratch}/rerun").collect()}
-    assert clean == rerun == again
+        run("rerun")
+    assert not spark.catalog.databaseExists("lendwatch_test_rerun")
+    monkeypatch.setattr(pipeline, "write_version", real)
+    assert clean == run("rerun") == run("rerun")
     for name in pipeline.ETL_TABLES:
-        a = spark.read.parquet(pipeline.table_path(f"{scratch}/clean", name))
-        b = spark.read.parquet(pipeline.table_path(f"{scratch}/rerun", name))
-        assert bag(a) == bag(b), name
+        assert bag(spark.table(f"lendwatch_test_clean.{name}")) == bag(spark.table(f"lendwatch_test_rerun.{name}")), name
+
+
+def test_published_tables_leave_earlier_readers_alone(spark, scratch):
+    put = lambda df: published.publish(spark, "lendwatch_test_versions", {"t": published.write_version(df, f"{scratch}/t")})
+    put(spark.range(5))
+    before = spark.table("lendwatch_test_versions.t")
+    spark.sql("CREATE VIEW lendwatch_test_versions.v AS SELECT count(*) AS n FROM lendwatch_test_versions.t")
+    put(spark.range(3))
+    now = spark.table("lendwatch_test_versions.t")
+    assert (before.count(), now.count(), spark.table("lendwatch_test_versions.v").first()[0]) == (5, 3, 3)
+    put(spark.range(4).withColumn("more", F.lit(1)))
+    assert (before.count(), now.count(), spark.table("lendwatch_test_versions.t").columns) == (5, 3, ["id", "more"])
+
+
+def test_builds_over_one_delivery_keep_earlier_results_readable(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    first = jobs.fact_complaints_monthly_build(spark, base)
+    rows = bag(first)
+    jobs.fact_complaints_monthly_build(spark, base)
+    assert bag(first) == rows
+    macro = jobs.macro_monthly_build(spark, base)
+    assert bag(macro) == bag(spark.table(f"{delivery_database(base)}.fact_macro_monthly"))
+
+
+def test_null_shares_come_from_the_write_itself(spark, data_dir, scratch, caplog):
+    inputs = read_raw_inputs(spark, f"{data_dir}/sf0.001")
+    with caplog.at_level("INFO", logger="lendwatch.plans.pipeline"):
+        fact = pipeline.write_tables(spark, inputs, scratch, "lendwatch_test_nulls")["fact_loans"]
+    for r in pipeline.macro_null_shares(fact).collect():
+        assert f"fact_loans {r['column_name']} NULL share: {r['null_pct']}%" in caplog.text
 
 
 def test_etl_fails_before_writing_on_missing_column(spark, data_dir, scratch):
@@ -62,7 +92,7 @@ def test_etl_fails_before_writing_on_missing_column(spark, data_dir, scratch):
     broken = inputs.__class__(inputs.loans.drop("issue_month"), inputs.complaints, inputs.unrate, inputs.cpi,
                               inputs.dff)
     with pytest.raises(ValueError):
-        pipeline.run_etl(spark, broken, f"{scratch}/out")
+        pipeline.run_etl(spark, broken, f"{scratch}/out", "lendwatch_test_broken")
     assert not os.path.exists(f"{scratch}/out")
 
 
@@ -201,3 +231,22 @@ def test_csv_delivery_round_trip(spark, data_dir, scratch):
         assert counts[name] == original.count()
         # Text equal to a missing marker comes back NULL; everything else exactly.
         assert bag(back) == bag(clean_cells(original)), name
+
+
+def test_csv_delivery_with_published_headers(spark, scratch):
+    """The rows are made up; columns come in another order than the table's."""
+    from lendwatch.sources.csv import ingest_csv_delivery
+    with open(f"{scratch}/c.csv", "w") as f:
+        f.write('Complaint ID,Timely response?,"Consumer complaint narrative",Date received,ZIP code,published_at,Sub-product,Other\n')
+        f.write('17,Yes," two\nlines, ""quoted"" ",5/14/2023,123XX,2023-05-15 10:00:00.5,N/A,x\n')
+    with open(f"{scratch}/u.csv", "w") as f:
+        f.write("UNRATE,observation_date\n3.5,2023-01-01\n,2023-02-01\n")
+    assert ingest_csv_delivery(spark, {"complaint_log": f"{scratch}/c.csv", "unrate": f"{scratch}/u.csv"}, f"{scratch}/raw") == {"complaint_log": 1, "unrate": 2}
+    row = spark.read.parquet(f"{scratch}/raw/complaint_log.parquet").first().asDict()
+    assert row == {
+        "date_received": "5/14/2023", "sub_product": None, "consumer_complaint_narrative": ' two\nlines, "quoted" ', "zip_code": "123XX",
+        "timely_response": "Yes", "complaint_id": 17, "published_at": datetime(2023, 5, 15, 10, 0, 0, 500000), "Other": "x"}
+    assert bag(spark.read.parquet(f"{scratch}/raw/unrate.parquet")) == [("2023-01-01", 3.5), ("2023-02-01", None)]
+    with pytest.raises(AnalysisException):
+        ingest_csv_delivery(spark, {"unrate": f"{scratch}/u.csv", "dff": f"{scratch}/absent.csv"}, f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
