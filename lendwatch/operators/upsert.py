@@ -33,22 +33,3 @@ def merge_current(current: DataFrame, batch: DataFrame, key: str = KEY, version_
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """The current table after merging ``batch`` into it."""
     return latest_versions(current.unionByName(batch), key, version_col, carry)
-
-
-def latest_version_columns(df: DataFrame, columns, key: str = KEY, version_col: str = VERSION_TIME) -> DataFrame:
-    """``columns`` of each key's newest version, reading and shuffling only
-    what they need.
-
-    The newest publication time per key comes from ``(key, time)`` alone;
-    rows at that time are kept by a semi-join. Keys with a single such row
-    take it as is; only keys with several rows at their newest time (copies,
-    in practice) go through the full-row rule of :func:`latest_versions`.
-    The answer is the same as projecting :func:`latest_versions`."""
-    cols = list(dict.fromkeys([key, *columns]))
-    rows = df.where(F.col(key).isNotNull())
-    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max(version_col).alias("_t"))
-    at_newest = rows.join(newest, (F.col(key) == F.col("_key")) & (F.col(version_col) == F.col("_t")), "left_semi")
-    tied = at_newest.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    single = at_newest.join(tied, on=key, how="left_anti").select(*cols)
-    resolved = latest_versions(rows.join(tied, on=key, how="left_semi")).select(*cols)
-    return single.unionByName(resolved)

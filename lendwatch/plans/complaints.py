@@ -12,8 +12,10 @@ from lendwatch.functions.risk import UNKNOWN
 from lendwatch.functions.text import fill_default
 from lendwatch.operators.quantiles import exact_quantiles
 from lendwatch.operators.ranking import competition_rank
-from lendwatch.operators.upsert import latest_versions
-from lendwatch.sources.sinks import recover_table, replace_table
+from lendwatch.operators.upsert import latest_versions, merge_current
+from lendwatch.plans import etl
+from lendwatch.sources.published import publish, write_version
+from lendwatch.sources.sinks import fingerprint, input_files, recover_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +26,40 @@ RELIEF_RESPONSES = ("Closed with monetary relief", "Closed with non-monetary rel
 IN_PROGRESS = "In progress"
 
 
-def current_complaints(processed: DataFrame) -> DataFrame:
-    """One row per complaint id: its current version."""
-    return latest_versions(processed)
+class CurrentComplaints:
+    """The kept table of current complaints, which the reports read.
+
+    It is merged forward from the feed's files: when files were added, only
+    those are read and merged into the table; when an earlier one changed, the
+    table is built anew. What it was built from stands in the table's own
+    properties, so that table and progress cannot part."""
+
+    def __init__(self, spark: SparkSession, feed: str, database: str, location: str):
+        self.spark, self.feed, self.database, self.location = spark, feed, database, location
+        self.name = f"{database}.complaints_current"
+
+    def merged_files(self) -> tuple[int, str]:
+        """How many of the feed's files the table holds, and their fingerprint."""
+        if not self.spark.catalog.tableExists(self.name):
+            return 0, ""
+        kept = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        return int(kept.get("feed_files", 0)), kept.get("feed_fingerprint", "")
+
+    def up_to_date(self) -> DataFrame:
+        """The table after merging what the feed has gained."""
+        files = input_files(self.spark, self.feed)
+        merged, known = self.merged_files()
+        if merged and merged <= len(files) and fingerprint(files[:merged]) == known:
+            if merged == len(files):
+                return self.spark.table(self.name)
+            added = etl.complaints_processed(self.spark.read.parquet(*[f.path for f in files[merged:]]))
+            current = merge_current(self.spark.table(self.name), added)
+        else:
+            merged, current = 0, latest_versions(etl.complaints_processed(self.spark.read.parquet(self.feed)))
+        log.info("merging %s of %s feed files", len(files) - merged, len(files))
+        properties = {"feed_files": str(len(files)), "feed_fingerprint": fingerprint(files)}
+        publish(self.spark, self.database, {"complaints_current": write_version(current, f"{self.location}/complaints_current")}, properties)
+        return self.spark.table(self.name)
 
 
 # ---------------------------------------------------- incremental merge
@@ -292,7 +325,7 @@ def narrative_terms(current: DataFrame, k: int = 20) -> DataFrame:
 
 
 __all__ = [
-    "ComplaintMerger", "channel_mix", "company_top_by_month", "current_complaints", "day_stats", "handling_lag",
+    "ComplaintMerger", "CurrentComplaints", "channel_mix", "company_top_by_month", "day_stats", "handling_lag",
     "issue_ranking", "late_arrival_report", "narrative_terms", "response_scorecard",
     "spike_alerts", "state_monthly", "version_report",
 ]

@@ -17,7 +17,7 @@ from lendwatch.functions.dates import utc_date
 from lendwatch.plans import approximate, complaints, dashboards, drivers, etl, history, models, pipeline, portfolio, reports, signals, star, views
 from lendwatch.sources.csv import CSV_WRITE_OPTIONS, read_export
 from lendwatch.sources.published import publish, write_version
-from lendwatch.sources.sinks import input_fingerprint, replace_table, write_partitioned
+from lendwatch.sources.sinks import replace_table, write_partitioned
 from lendwatch.sources.tables import COMPLAINTS, table_path
 from lendwatch.streaming import complaints as streams
 from lendwatch.session import delivery_database, ensure_checkpoint_dir, shared_path
@@ -353,24 +353,21 @@ def _processed_complaints(spark: SparkSession, base: str) -> DataFrame:
     return etl.complaints_processed(_inputs(spark, base).complaints)
 
 
-def _current(spark: SparkSession, base: str, columns=None) -> DataFrame:
-    """Current complaint versions; with ``columns``, only those columns are
-    read and shuffled."""
-    processed = _processed_complaints(spark, base)
-    if columns is None:
-        return complaints.current_complaints(processed)
-    from lendwatch.operators.upsert import latest_version_columns
-    return latest_version_columns(processed, columns)
+def _current(spark: SparkSession, base: str) -> DataFrame:
+    """The kept table of current complaints, brought up to date first. Reports
+    read only their own columns of it."""
+    kept = complaints.CurrentComplaints(spark, table_path(base, COMPLAINTS), delivery_database(base), shared_path(spark, "etl", "kept"))
+    return kept.up_to_date()
 
 
 def complaints_current_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Current version of every complaint."""
+    """Merge new feed files into the table of current complaints."""
     return _current(spark, base)
 
 
 def complaints_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Merge the feed one publication day at a time; per-day counts."""
-    state = shared_path(spark, "complaint_merge", input_fingerprint(spark, table_path(base, COMPLAINTS)))
+    state = shared_path(spark, "complaint_merge", delivery_database(base))
     return complaints.ComplaintMerger(spark, state).merge(_processed_complaints(spark, base))
 
 
@@ -392,7 +389,7 @@ def complaint_backlog_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 def emerging_complaint_terms(spark: SparkSession, base: str) -> DataFrame:
     """Words that suddenly spread in complaint narratives."""
-    return signals.emerging_terms(_current(spark, base, ["date_received", "complaint_narrative"]))
+    return signals.emerging_terms(_current(spark, base))
 
 
 def complaint_risk_lead_lag(spark: SparkSession, base: str) -> DataFrame:
@@ -413,45 +410,42 @@ def complaint_version_report(spark: SparkSession, base: str) -> DataFrame:
 
 def company_response_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Per-company response shares."""
-    return complaints.response_scorecard(
-        _current(spark, base, ["company", "timely_response", "company_response"]))
+    return complaints.response_scorecard(_current(spark, base))
 
 
 def company_complaint_spike_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Company-months with a complaint spike."""
-    return complaints.spike_alerts(_current(spark, base, ["company", "date_received"]))
+    return complaints.spike_alerts(_current(spark, base))
 
 
 def company_top10_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Top companies per month of receipt."""
-    return complaints.company_top_by_month(_current(spark, base, ["company", "date_received"]))
+    return complaints.company_top_by_month(_current(spark, base))
 
 
 def complaint_handling_lag(spark: SparkSession, base: str) -> DataFrame:
     """Receipt-to-forwarding days per product."""
-    return complaints.handling_lag(
-        _current(spark, base, ["product", "date_received", "date_sent_to_company"]))
+    return complaints.handling_lag(_current(spark, base))
 
 
 def complaint_channel_mix(spark: SparkSession, base: str) -> DataFrame:
     """Submission channel shares per year."""
-    return complaints.channel_mix(_current(spark, base, ["date_received", "submitted_via"]))
+    return complaints.channel_mix(_current(spark, base))
 
 
 def complaint_issue_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Top issues per product."""
-    return complaints.issue_ranking(_current(spark, base, ["product", "issue"]))
+    return complaints.issue_ranking(_current(spark, base))
 
 
 def complaint_state_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Complaints per state and month."""
-    return complaints.state_monthly(
-        _current(spark, base, ["state", "date_received", "complaint_narrative"]))
+    return complaints.state_monthly(_current(spark, base))
 
 
 def narrative_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Most frequent narrative words per product."""
-    return complaints.narrative_terms(_current(spark, base, ["product", "complaint_narrative"]))
+    return complaints.narrative_terms(_current(spark, base))
 
 
 def complaints_ewma_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -493,7 +487,7 @@ def exposure_concentration_hhi(spark: SparkSession, base: str) -> DataFrame:
 def state_risk_complaint_overlay(spark: SparkSession, base: str) -> DataFrame:
     """Loan risk beside complaint volume per state and year."""
     return portfolio.state_risk_complaint_overlay(
-        _processed_loans(spark, base), _current(spark, base, ["state", "date_received"]))
+        _processed_loans(spark, base), _current(spark, base))
 
 
 def risk_macro_correlation(spark: SparkSession, base: str) -> DataFrame:
@@ -574,8 +568,7 @@ def charge_off_model(spark: SparkSession, base: str) -> DataFrame:
 
 def complaint_product_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Predicted product of every complaint with a narrative."""
-    predictions, _ = models.complaint_product_classifier(
-        _current(spark, base, ["product", "complaint_narrative"]))
+    predictions, _ = models.complaint_product_classifier(_current(spark, base))
     return predictions
 
 
@@ -652,7 +645,7 @@ def fact_loans_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream_dir(spark: SparkSession, base: str, *parts: str) -> str:
-    return shared_path(spark, "stream", input_fingerprint(spark, table_path(base, COMPLAINTS)), *parts)
+    return shared_path(spark, "stream", delivery_database(base), *parts)
 
 
 def complaints_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -676,9 +669,5 @@ def complaints_stream_monthly_counts(spark: SparkSession, base: str) -> DataFram
 
 def complaints_stream_current_state(spark: SparkSession, base: str) -> DataFrame:
     """Current version of each complaint kept up to date from the stream."""
-    ensure_checkpoint_dir(spark)
-    table = _stream_dir(spark, base, "complaints_current")
-    q = streams.start_current_state(spark, table_path(base, COMPLAINTS), table,
-                                    _stream_dir(spark, base, "ckpt_current"))
-    streams.run_to_end(q)
-    return streams.read_current(spark, table)
+    complaints_stream_ingest(spark, base)
+    return streams.read_current(spark, _stream_dir(spark, base, "complaints_processed"))

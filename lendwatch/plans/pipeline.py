@@ -111,10 +111,15 @@ def write_tables(spark: SparkSession, inputs: RawInputs, out_root: str, database
 
     def loan_branch() -> DataFrame:
         loans = put("loans_processed", etl.loans_processed(inputs, macro))
-        nulls = Observation("macro values of the loan fact")
-        put("fact_loans", etl.fact_loans(loans).observe(nulls, *macro_null_counts()))
-        if "fact_loans" in written:
+        if {"loans_processed", "fact_loans"} <= set(tables):
+            # A session that has observed a query can no longer send closures that refer to
+            # it, as the models do; so a session of its own writes this table.
+            apart, nulls = spark.newSession(), Observation("macro values of the loan fact")
+            fact = etl.fact_loans(apart.read.parquet(written["loans_processed"]))
+            put("fact_loans", fact.observe(nulls, *macro_null_counts()))
             report_macro_nulls(nulls.get)
+        else:
+            put("fact_loans", etl.fact_loans(loans))
         put("dim_borrower_segment", etl.dim_borrower_segment(loans))
         put("dim_loan_product", etl.dim_loan_product(loans))
         return loans

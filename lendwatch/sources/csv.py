@@ -63,12 +63,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def typed_by_name(df: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` in its order, as far as ``df`` has them, cast
-    with ``try_cast``; further columns follow as text."""
+    """The columns that ``schema`` names cast with ``try_cast``; others stay text."""
     types = {f.name: f.dataType for f in schema.fields}
-    ordered = [c for c in types if c in df.columns] + [c for c in df.columns if c not in types]
     typed = lambda c: F.col(f"`{c}`") if isinstance(types.get(c, StringType()), StringType) else F.col(f"`{c}`").try_cast(types[c])
-    return df.select([typed(c).alias(c) for c in ordered])
+    return df.select([typed(c).alias(c) for c in df.columns])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
@@ -109,10 +107,11 @@ def plain_name(header: str) -> str:
 
 
 def with_table_names(df: DataFrame, schema: StructType) -> DataFrame:
-    """Rename the columns whose headers match a column of ``schema``, in any
-    order; others keep their header."""
-    names = {plain_name(f.name): f.name for f in schema.fields}
-    return df.withColumnsRenamed({c: names[plain_name(c)] for c in df.columns if plain_name(c) in names})
+    """The columns whose headers match one of ``schema``, under its names and
+    in its order; others follow with their own header."""
+    headers = {plain_name(c): c for c in df.columns}
+    matched = {headers[plain_name(f.name)]: f.name for f in schema.fields if plain_name(f.name) in headers}
+    return df.select(*[F.col(f"`{c}`").alias(name) for c, name in matched.items()], *[f"`{c}`" for c in df.columns if c not in matched])
 
 
 def ingest_csv_delivery(spark: SparkSession, csv_paths: dict, out_base: str) -> dict:

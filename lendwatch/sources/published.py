@@ -24,17 +24,26 @@ def write_version(df: DataFrame, location: str) -> str:
     return path
 
 
-def publish(spark: SparkSession, database: str, versions: Mapping[str, str]) -> None:
+def publish(spark: SparkSession, database: str, versions: Mapping[str, str], properties: Mapping[str, str] | None = None) -> None:
     """Make the folders in ``versions`` (table name -> folder) the tables of
     ``database``, which is created if need be. A table whose columns are still
-    the same only changes its location; one with other columns is made anew."""
+    the same only changes its location; one with other columns is made anew.
+
+    ``properties`` are kept with each table. They are taken away before its
+    location changes and set after it, so that they never speak of another version."""
+    described = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    forgotten = ", ".join(f"'{k}'" for k in properties or {})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in versions.items():
         table = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(f"{database}.{name}"):
             if spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+                if forgotten:
+                    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({forgotten})")
                 spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
                 spark.catalog.refreshTable(f"{database}.{name}")
+                if described:
+                    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({described})")
                 continue
             spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'" + (f" TBLPROPERTIES ({described})" if described else ""))

@@ -9,13 +9,15 @@ with file-system renames only after the write job has committed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -29,24 +31,27 @@ def hidden_sibling(path: str, suffix: str) -> str:
     return f"{parent}/.{name}.{suffix}"
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short hash of the files under ``path`` (names, sizes, modification
-    times): it changes whenever the input is replaced."""
-    import hashlib
+class InputFile(NamedTuple):
+    modified: int
+    path: str
+    size: int
 
-    fs, hpath, _ = _fs(spark, path)
-    parts = [path]
-    if fs.exists(hpath):
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:12]
 
+def input_files(spark: SparkSession, path: str) -> list[InputFile]:
+    """The data files under ``path``, oldest first."""
+    fs, hpath, _ = file_system(spark, path)
+    found = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            found.append(InputFile(st.getModificationTime(), st.getPath().toString(), st.getLen()))
+    return sorted(found)
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
+
+def fingerprint(files: list[InputFile]) -> str:
+    """A short hash that changes whenever one of ``files`` does."""
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
 
 
 def recover_table(spark: SparkSession, path: str) -> bool:
@@ -55,7 +60,7 @@ def recover_table(spark: SparkSession, path: str) -> bool:
 
     Everything that reads a table before it replaces it must call this first;
     without it a stop between the two renames would look like no table."""
-    fs, target, jvm = _fs(spark, path)
+    fs, target, jvm = file_system(spark, path)
     if fs.exists(target):
         return True
     aside = jvm.org.apache.hadoop.fs.Path(hidden_sibling(path, "retired-") + "*")
@@ -82,7 +87,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=N
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
 
-    fs, target, jvm = _fs(spark, path)
+    fs, target, jvm = file_system(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     retired = jvm.org.apache.hadoop.fs.Path(hidden_sibling(path, f"retired-{token}"))
     parent = target.getParent()

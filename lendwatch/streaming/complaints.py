@@ -1,43 +1,33 @@
 """The complaint feed as a stream.
 
-Three continuous jobs keep the processed table, the monthly counts and the
-current version of every complaint up to date as new feed files land in
-the source folder. Each keeps its progress in a checkpoint folder, so a
-stopped query restarts where it left off without loss or duplicates:
+Two continuous jobs keep the processed table and the monthly counts up to
+date as new feed files land in the source folder. Each keeps its progress in
+a checkpoint folder, so a stopped query restarts where it left off without
+loss or duplicates:
 
 * ingest appends processed rows through the file sink, whose commit log
-  makes each micro-batch visible exactly once;
+  makes each micro-batch visible exactly once. The table thus holds every
+  version of a complaint, and its readers reduce it to the newest ones;
 * monthly counts keep one state row per month with no watermark -- state
   is bounded by the calendar, and complaints arriving years late still
   update their month -- and each micro-batch replaces the small result
-  table whole;
-* current state merges each micro-batch into a copy-on-write table split
-  into hash buckets of the complaint id: only the buckets a batch touches
-  are rewritten, and the newest-version rule is idempotent, so replaying
-  a batch after a failure changes nothing.
+  table whole.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwatch.operators.upsert import latest_versions
 from lendwatch.plans import etl
-from lendwatch.sources.sinks import hidden_sibling, path_exists, replace_table
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+from lendwatch.sources.sinks import file_system, replace_table
 
 
 def _as_stream_path(spark: SparkSession, source: str) -> str:
     """The file source watches folders or globs; a single file becomes a
     one-name glob so it can be watched too."""
-    fs, jvm = _fs(spark, source)
-    p = jvm.org.apache.hadoop.fs.Path(source)
+    fs, p, _ = file_system(spark, source)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         parent, _, name = source.rstrip("/").rpartition("/")
         return f"{parent}/{{{name}}}"
@@ -80,94 +70,10 @@ def start_monthly_counts(spark: SparkSession, source: str, table: str, checkpoin
     return _trigger(writer, available_now).start()
 
 
-def bucket_of(key, buckets: int):
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def merge_into_buckets(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge processed complaint rows into the bucketed current table.
-
-    The batch is reduced to its newest versions, the buckets it touches are
-    read back (partition pruning), merged, checkpointed and written in one
-    job to a hidden staging folder; each touched bucket folder is then
-    swapped in by renames."""
-    spark = batch.sparkSession
-    newest = latest_versions(batch).withColumn(BUCKET, bucket_of(F.col("complaint_id"), buckets))
-    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    _recover(spark, table)
-    if has_buckets(spark, table):
-        existing = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        merged_all = newest.unionByName(existing.select(*newest.columns))
-    else:
-        merged_all = newest
-    merged = latest_versions(merged_all.drop(BUCKET)).withColumn(
-        BUCKET, bucket_of(F.col("complaint_id"), buckets)).checkpoint(eager=True)
-    staging = hidden_sibling(table, f"staging-{uuid.uuid4().hex[:12]}")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    _swap_buckets(spark, staging, table, touched)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def has_buckets(spark: SparkSession, table: str) -> bool:
-    """Whether any bucket is in place: a stop before the first one leaves an
-    empty table folder."""
-    fs, jvm = _fs(spark, table)
-    return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table}/{BUCKET}=*")))
-
-
-def _swap_buckets(spark: SparkSession, staging: str, table: str, touched) -> None:
-    fs, jvm = _fs(spark, table)
-    path = jvm.org.apache.hadoop.fs.Path
-    fs.mkdirs(path(table))
-    for b in touched:
-        src, dst = path(f"{staging}/{BUCKET}={b}"), path(f"{table}/{BUCKET}={b}")
-        old = path(f"{table}/.{BUCKET}={b}.retired")
-        if fs.exists(dst):
-            fs.delete(old, True)
-            fs.rename(dst, old)
-        fs.rename(src, dst)
-        fs.delete(old, True)
-    fs.delete(path(staging), True)
-
-
-def _recover(spark: SparkSession, table: str) -> None:
-    """Restore a bucket whose swap stopped between its two renames."""
-    if not path_exists(spark, table):
-        return
-    fs, jvm = _fs(spark, table)
-    path = jvm.org.apache.hadoop.fs.Path
-    for status in fs.listStatus(path(table)):
-        name = status.getPath().getName()
-        if name.startswith(f".{BUCKET}=") and name.endswith(".retired"):
-            live = path(f"{table}/{name[1:-len('.retired')]}")
-            if not fs.exists(live):
-                fs.rename(status.getPath(), live)
-            else:
-                fs.delete(status.getPath(), True)
-
-
-def start_current_state(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Keep ``table`` holding the newest version of every complaint id."""
-    processed = etl.complaints_processed(complaint_stream(spark, source, max_files_per_trigger))
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_buckets(batch, table, buckets)
-
-    writer = processed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
+    """The newest version of every complaint that :func:`start_ingest` has
+    appended to ``table`` so far, whatever order the versions came in."""
+    return latest_versions(spark.read.parquet(table))
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -65,7 +65,7 @@ def test_charge_off_model_held_out_auc(spark, base):
 
 
 def test_product_classifier_held_out_accuracy(spark, base):
-    current = jobs._current(spark, base, ["product", "complaint_narrative"])
+    current = jobs._current(spark, base)
     predictions, accuracy = models.complaint_product_classifier(current)
     assert accuracy >= 0.85
     with_text = current.where(F.col("complaint_narrative").isNotNull()).count()

@@ -124,19 +124,6 @@ def test_latest_versions_order_independent(spark):
     assert schema
 
 
-def test_latest_version_columns_equals_projection(spark):
-    from lendwatch.operators.upsert import latest_version_columns
-    # Ties at the newest time with different content, exact copies, and plain republishing.
-    rows = [(1, "a", "x", "2024-01-01"), (1, "b", "y", "2024-01-01"), (1, "a", "z", "2023-12-01"),
-            (2, "c", "q", "2024-02-01"), (2, "c", "q", "2024-02-01"),
-            (3, "d", None, "2024-03-01"), (3, None, "w", "2024-03-02"), (None, "e", "e", "2024-01-01")]
-    df = spark.createDataFrame(rows, "complaint_id long, company string, state string, p string").select(
-        "complaint_id", "company", "state", F.col("p").cast("timestamp").alias("published_at"))
-    full = sorted(tuple(r) for r in latest_versions(df).select("complaint_id", "state").collect())
-    pruned = sorted(tuple(r) for r in latest_version_columns(df, ["state"]).collect())
-    assert pruned == full == [(1, "y"), (2, "q"), (3, "w")]
-
-
 def test_narrative_terms_brute_force(spark):
     import re
     from collections import Counter

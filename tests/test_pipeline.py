@@ -138,21 +138,18 @@ def test_streams_survive_restarts(spark, data_dir, scratch):
     # Two arrivals; the stream is run after each, and once more with nothing new.
     raw.where(F.col("complaint_id") <= cut).write.parquet(f"{src}/part1")
     out, ck = f"{scratch}/processed", f"{scratch}/ck"
-    cur, ck2 = f"{scratch}/current", f"{scratch}/ck2"
     mon, ck3 = f"{scratch}/monthly", f"{scratch}/ck3"
     glob = f"{src}/*"
     for _ in range(2):
         streams.run_to_end(streams.start_ingest(spark, glob, out, ck))
-        streams.run_to_end(streams.start_current_state(spark, glob, cur, ck2, buckets=4))
         streams.run_to_end(streams.start_monthly_counts(spark, glob, mon, ck3))
         if not os.path.exists(f"{src}/part2"):
             raw.where((F.col("complaint_id") > cut) | F.col("complaint_id").isNull()).write.parquet(f"{src}/part2")
     streams.run_to_end(streams.start_ingest(spark, glob, out, ck))
-    streams.run_to_end(streams.start_current_state(spark, glob, cur, ck2, buckets=4))
     streams.run_to_end(streams.start_monthly_counts(spark, glob, mon, ck3))
     processed = etl.complaints_processed(raw)
     assert bag(spark.read.parquet(out)) == bag(processed)
-    assert bag(streams.read_current(spark, cur).select(*processed.columns)) == bag(latest_versions(processed))
+    assert bag(streams.read_current(spark, out)) == bag(latest_versions(processed))
     assert bag(spark.read.parquet(mon)) == bag(etl.fact_complaints_monthly(processed))
 
 
@@ -250,3 +247,21 @@ def test_csv_delivery_with_published_headers(spark, scratch):
     with pytest.raises(AnalysisException):
         ingest_csv_delivery(spark, {"unrate": f"{scratch}/u.csv", "dff": f"{scratch}/absent.csv"}, f"{scratch}/none")
     assert not os.path.exists(f"{scratch}/none")
+
+
+def test_kept_complaints_merge_only_added_files(spark, data_dir, scratch, caplog):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/complaint_log.parquet")
+    feed = f"{scratch}/feed"
+    kept = complaints.CurrentComplaints(spark, feed, "lendwatch_test_kept", scratch)
+    whole = lambda: latest_versions(etl.complaints_processed(spark.read.parquet(feed)))
+    with caplog.at_level("INFO", logger="lendwatch.plans.complaints"):
+        raw.where("published_at >= '2023-01-01'").coalesce(1).write.parquet(feed)
+        first = kept.up_to_date()
+        rows = bag(first)
+        assert rows == bag(whole())
+        kept.up_to_date()
+        raw.where("published_at < '2023-01-01'").union(raw.limit(50)).coalesce(1).write.mode("append").parquet(feed)
+        assert bag(kept.up_to_date()) == bag(whole()) and bag(first) == rows
+        raw.limit(80).coalesce(1).write.mode("overwrite").parquet(feed)
+        assert bag(kept.up_to_date()) == bag(whole())
+    assert [r.getMessage() for r in caplog.records] == ["merging 1 of 1 feed files", "merging 1 of 2 feed files", "merging 1 of 1 feed files"]
