@@ -26,22 +26,31 @@ def beside(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= ROWS_TO_BROADCAST else small
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to clash with no column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 ROWS_PER_FILE = 1 << 40
 
 
 def with_row_keys(docs: DataFrame, name: str = "row_key") -> DataFrame:
     """Add a long that names each row and stays the same however often
-    ``docs`` is read, whatever ids the rows have.
+    ``docs`` is read, whatever ids the rows have. ``name`` must be unused.
 
     Rows of Parquet files are named by file and by place in it, which costs no
     storage; others are stored together with their keys."""
     plan = docs._jdf.queryExecution().analyzed().toString().strip()
     if not (plan.startswith("Relation ") and plan.endswith(" parquet")):
         return cut_lineage(docs.withColumn(name, F.monotonically_increasing_id()))
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame([(f, i * ROWS_PER_FILE) for i, f in enumerate(files)], "_file string, _first long")
-    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, (F.col("_first") + F.col("_row")).alias(name))
+    file, row, first = (unused_name(docs, n) for n in ("_file", "_row", "_first"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+    files = sorted(r[0] for r in placed.select(file).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, i * ROWS_PER_FILE) for i, f in enumerate(files)], f"{file} string, {first} long")
+    return placed.join(F.broadcast(numbers), file).select(*[f"`{c}`" for c in docs.columns], (F.col(first) + F.col(row)).alias(name))
 
 
 LINKS_PER_TASK = 250_000

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.llm.frames import cut_lineage, with_row_keys
+from lendwatch.llm.frames import cut_lineage, unused_name, with_row_keys
 
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -180,8 +180,9 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 11, **options) -> DataFrame:
     """The documents that the mix takes, one row for each copy, dealt to the
     output shards and shuffled within them. Columns are those of ``docs``."""
-    keyed = with_row_keys(docs, "_row_key")
-    mix = mix_sources(keyed, id_col=id_col, seed=seed, key_col="_row_key", **options)
-    shards = mix.select("_row_key", F.posexplode("shards").alias("_copy", "_shard"))
-    order = F.xxhash64(F.lit(seed), "_shard", id_col, "_copy", F.when(F.col(id_col).isNull(), F.col("_row_key")))
-    return keyed.join(shards, "_row_key").repartition("_shard").sortWithinPartitions("_shard", order).select(*docs.columns)
+    key, copy, shard = (unused_name(docs, n) for n in ("_row_key", "_copy", "_shard"))
+    keyed = with_row_keys(docs, key)
+    mix = mix_sources(keyed, id_col=id_col, seed=seed, key_col=key, **options)
+    shards = mix.select(key, F.posexplode("shards").alias(copy, shard))
+    order = F.xxhash64(F.lit(seed), shard, id_col, copy, F.when(F.col(id_col).isNull(), F.col(key)))
+    return keyed.join(shards, key).repartition(shard).sortWithinPartitions(shard, order).select(*[f"`{c}`" for c in docs.columns])

@@ -87,11 +87,16 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str, words
     return found.withColumnRenamed("id", id_col)
 
 
-def fit_filter(findings: DataFrame, label: Column, most: int = FINDINGS, seed: int = 3) -> RandomForestClassificationModel:
+def fit_filter(findings: DataFrame, label: Column, most: int = FINDINGS, seed: int = 3) -> RandomForestClassificationModel | float:
     """Train on candidates with a boolean ``label``; at most ``most`` of them,
-    the first in the order of a hash. NULL labels are left out."""
+    the first in the order of a hash. NULL labels are left out. Without both
+    labels there is nothing to learn: the answer is then always that of the
+    only label, or 0 without any."""
     labelled = findings.select(array_to_vector("features").alias("features"), label.cast("double").alias("label"), F.xxhash64("fingerprint", "start").alias("order"))
     sample = cut_lineage(labelled.where("label is not null").orderBy("order").limit(most))
+    known = [r[0] for r in sample.select("label").distinct().collect()]
+    if len(known) < 2:
+        return known[0] if known else 0.0
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(sample)
 
 
@@ -103,13 +108,16 @@ def scan_secrets(
 
     ``findings`` are labelled texts with the columns of ``docs`` and a boolean
     ``is_secret`` that holds for all candidates of a row. A document without
-    candidates, such as a NULL or empty one, has no rows. The fingerprint is
+    candidates, such as a NULL or empty one, has no rows. Findings of one kind
+    only, or none, give every candidate the same verdict. The fingerprint is
     a hash, so that a report can group findings without repeating them."""
     words = dictionary(rank_file)
     marked = findings.select(F.struct(id_col, "is_secret").alias("key"), text_col, path_col)
     known = candidates(marked, "key", text_col, path_col, words)
     model = fit_filter(known, F.col("key.is_secret"))
     found = candidates(docs, id_col, text_col, path_col, words).withColumn("vector", array_to_vector("features"))
-    scored = model.setFeaturesCol("vector").transform(found)
-    probability = F.get(vector_to_array("probability"), 1)
+    if isinstance(model, float):
+        scored, probability = found, F.lit(model)
+    else:
+        scored, probability = model.setFeaturesCol("vector").transform(found), F.get(vector_to_array("probability"), 1)
     return scored.select(id_col, "start", "length", "fingerprint", probability.alias("probability"), (probability >= threshold).alias("is_secret"))

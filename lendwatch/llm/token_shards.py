@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,25 @@ def write_training_order(
     return ordered.select("slot", "shard", (F.col("slot") % per_shard).cast("int").alias("record"), "tokens")
 
 
+def write_shards(ordered: DataFrame, folder: str) -> None:
+    """Write the result of :func:`write_training_order` as ``folder/shard=N``,
+    one uncompressed file for each shard. A record is its tokens and a line
+    feed, so record i starts at i times the record's size."""
+    records = ordered.select("shard", "slot", F.col("tokens").cast("string")).sortWithinPartitions("shard", "slot").drop("slot")
+    records.write.partitionBy("shard").options(compression="none", lineSep="\n").text(folder)
+
+
+def read_records(file: BinaryIO, first: int, length: int, wide: bool = False) -> Iterator[np.ndarray]:
+    """The records of one shard's file from number ``first`` on, without
+    reading what comes before: where a training run stopped, it goes on.
+    ``wide`` means ids of four bytes."""
+    dtype = np.dtype("<u4" if wide else "<u2")
+    size = length * dtype.itemsize + 1
+    file.seek(first * size)
+    while len(record := file.read(size)) == size:
+        yield np.frombuffer(record, dtype, length)
+
+
 def new_folder(docs: DataFrame) -> str:
     """A path in the shared folder that no other run uses."""
     return shared_path(docs.sparkSession, "token_sequences", uuid.uuid4().hex)

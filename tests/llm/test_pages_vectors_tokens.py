@@ -1,8 +1,10 @@
 """Page text, vector search and token operators on small invented input."""
 
+import glob
 import os
 import random
 import time
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -127,6 +129,40 @@ def test_training_order_is_a_permutation_of_all_tokens(spark, docs, scratch):
     assert stream[: len(want)] == want and set(stream[len(want) :]) <= {encoder.size}
 
 
+def test_reading_goes_on_within_a_shard(spark, docs, scratch):
+    ordered = token_shards.write_training_order(docs, f"{scratch}/cut", length=8, per_shard=16)
+    token_shards.write_shards(ordered, f"{scratch}/shards")
+    want = {r["slot"]: np.frombuffer(r["tokens"], "<u2").tolist() for r in ordered.collect()}
+    got = {}
+    for shard in range(-(-len(want) // 16)):
+        (path,) = glob.glob(f"{scratch}/shards/shard={shard}/part-*")
+        for first, last in ((0, 5), (5, 16)):  # stop after five records, then go on
+            with open(path, "rb") as file:
+                got |= {16 * shard + first + i: tokens.tolist() for i, tokens in enumerate(islice(token_shards.read_records(file, first, 8), last - first))}
+    assert got == want and len(want) > 16
+
+
+EXTRA = "row_key long, _row long, size int, word string, id long, hashes string, block int, vector string"
+
+
+def test_operators_on_empty_tables_with_clashing_columns(spark, scratch):
+    empty = lambda columns: spark.createDataFrame([], f"{columns}, {EXTRA}")
+    docs = empty("doc_id long, text string, source string")
+    assert html_text.main_text(empty("page_id long, url string, html string")).count() == 0
+    assert secret_scan.scan_secrets(docs, docs.selectExpr("*", "true AS is_secret")).count() == 0
+    assert token_lengths.length_histogram(token_lengths.count_tokens(docs)).count() == 0
+    assert token_shards.write_training_order(docs, f"{scratch}/cut").count() == 0
+    assert top_k.exact_top_k(empty("vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).count() == 0
+    assert pieces.encode(docs).count() == 0
+
+
+def test_scan_without_labelled_candidates(spark):
+    docs = spark.createDataFrame([(1, "a0b1c2d3e4f5a0b1c2d3", None)], "doc_id long, text string, source string")
+    for label, found in ((None, False), (False, False), (True, True)):
+        findings = docs.withColumn("is_secret", F.lit(label).cast("boolean"))
+        assert [r["is_secret"] for r in secret_scan.scan_secrets(docs, findings).collect()] == [found]
+
+
 def test_forest_tells_credentials_from_check_sums(spark):
     """All values below are random and made up for this test."""
     rng = random.Random(5)
