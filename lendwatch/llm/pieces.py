@@ -102,6 +102,24 @@ class PieceTable:
         return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
+class Dictionary:
+    """The ids of words, from their merges (word, starts). It travels as a small
+    table and only becomes a dictionary in the processes that look words up."""
+
+    def __init__(self, table: PieceTable, merges: pa.Table):
+        self.state = table, merges
+
+    def __getstate__(self) -> tuple[PieceTable, pa.Table]:
+        return self.state
+
+    def __setstate__(self, state: tuple[PieceTable, pa.Table]) -> None:
+        self.table, merges = state
+        self.ids = {}
+        for word, starts in zip(merges["word"].to_pylist(), merges["starts"].to_pylist()):
+            cuts = [i for i in range(len(word) + 1) if starts >> i & 1]
+            self.ids[word] = self.table.numbered([word[a:b] for a, b in zip(cuts, cuts[1:])])
+
+
 def words_of(text: str) -> list[str]:
     """Cut a text before each run of spaces; no piece crosses these cuts."""
     return re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", SPACE + text.replace(" ", SPACE)) if text else []
@@ -154,14 +172,11 @@ def encode(
     table = PieceTable(model_file or default_model())
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     frequent = cut_lineage(frequent_words(texts.select("text"), dictionary_words))
-    known = {}
-    for word, starts in lattice_merges(frequent.repartition("word"), table).collect():
-        cuts = [i for i in range(len(word) + 1) if starts >> i & 1]
-        known[word] = table.numbered([word[a:b] for a, b in zip(cuts, cuts[1:])])
-    shared = docs.sparkSession.sparkContext.broadcast((table, known))
+    merges = lattice_merges(frequent.repartition("word"), table).toArrow()  # at most dictionary_words rows
+    shared = docs.sparkSession.sparkContext.broadcast(Dictionary(table, merges))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known = shared.value
+        table, known = shared.value.table, shared.value.ids
         rare = lru_cache(1 << 17)(lambda word: table.numbered(table.merged(word)))
         for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             texts = batch.column(1).to_pylist()
