@@ -103,21 +103,32 @@ class PieceTable:
 
 
 class Dictionary:
-    """The ids of words, from their merges (word, starts). It travels as a small
-    table and only becomes a dictionary in the processes that look words up."""
+    """The ids of words (word, ids). It travels as a small table and only
+    becomes a dictionary in the processes that look words up."""
 
-    def __init__(self, table: PieceTable, merges: pa.Table):
-        self.state = table, merges
+    def __init__(self, table: PieceTable, words: pa.Table):
+        self.state = table, words
 
     def __getstate__(self) -> tuple[PieceTable, pa.Table]:
         return self.state
 
     def __setstate__(self, state: tuple[PieceTable, pa.Table]) -> None:
-        self.table, merges = state
-        self.ids = {}
-        for word, starts in zip(merges["word"].to_pylist(), merges["starts"].to_pylist()):
-            cuts = [i for i in range(len(word) + 1) if starts >> i & 1]
-            self.ids[word] = self.table.numbered([word[a:b] for a, b in zip(cuts, cuts[1:])])
+        self.table, words = state
+        self.ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+
+
+def numbered_merges(table: PieceTable):
+    """A function for ``mapInArrow`` from (word, starts) to (word, ids)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = []
+            for word, starts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                cuts = [i for i in range(len(word) + 1) if starts >> i & 1]
+                ids.append(table.numbered([word[a:b] for a, b in zip(cuts, cuts[1:])]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["word", "ids"])
+
+    return run
 
 
 def words_of(text: str) -> list[str]:
@@ -172,8 +183,8 @@ def encode(
     table = PieceTable(model_file or default_model())
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     frequent = cut_lineage(frequent_words(texts.select("text"), dictionary_words))
-    merges = lattice_merges(frequent.repartition("word"), table).toArrow()  # at most dictionary_words rows
-    shared = docs.sparkSession.sparkContext.broadcast(Dictionary(table, merges))
+    known = lattice_merges(frequent.repartition("word"), table).mapInArrow(numbered_merges(table), "word string, ids binary")
+    shared = docs.sparkSession.sparkContext.broadcast(Dictionary(table, known.toArrow()))  # at most dictionary_words rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = shared.value.table, shared.value.ids
