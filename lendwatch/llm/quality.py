@@ -10,6 +10,7 @@ no model on the executors and no Python.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,13 +26,22 @@ Condition = tuple[str, str, float]  # statistic, "<=" or ">", threshold
 LABELLED_ROWS = 50_000
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
+def text_parts(text: Column) -> Column:
+    """What several statistics of a text share: its size, words and filled lines."""
+    text = F.coalesce(text, F.lit(""))
+    return F.struct(
+        F.length(text).alias("size"),
+        F.regexp_count(text, F.lit(r"\S+")).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: F.length(line) > 0).alias("lines"),
+    )
+
+
+def text_statistics(text: Column, parts: Column | None = None) -> dict[str, Column]:
     """Statistics of a whole text, each a share or a mean; all are 0 for a
-    NULL or empty text."""
+    NULL or empty text. ``parts`` are the text's parts, if they are at hand."""
+    parts = text_parts(text) if parts is None else parts
     text = F.coalesce(text, F.lit(""))
-    size = F.length(text)
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(line) > 0)
+    size, words, lines = parts["size"], parts["words"], parts["lines"]
 
     def share(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
@@ -56,14 +66,14 @@ class RuleEnsemble:
     intercept: float
     rules: list[tuple[tuple[Condition, ...], float]]
 
-    def score(self) -> Column:
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
         """Probability of label 1 as an expression over the statistics."""
-        total = reduce(lambda x, rule: x + F.when(holds(rule[0]), rule[1]).otherwise(0.0), self.rules, F.lit(self.intercept))
+        total = reduce(lambda x, rule: x + F.when(holds(rule[0], statistic), rule[1]).otherwise(0.0), self.rules, F.lit(self.intercept))
         return 1 / (1 + F.exp(-total))
 
 
-def holds(conditions: tuple[Condition, ...]) -> Column:
-    tests = [F.col(name) <= at if sign == "<=" else F.col(name) > at for name, sign, at in conditions]
+def holds(conditions: tuple[Condition, ...], statistic: Callable[[str], Column] = F.col) -> Column:
+    tests = [statistic(name) <= at if sign == "<=" else statistic(name) > at for name, sign, at in conditions]
     return reduce(Column.__and__, tests)
 
 
@@ -103,6 +113,11 @@ def fit_rules(
     return RuleEnsemble(float(lasso.intercept), weights)
 
 
+def is_held_out(id_col: str) -> Column:
+    """Whether an id is kept from training: its CRC-32 leaves 2 when divided by 4."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", threshold: float = 0.7, labelled_rows: int = LABELLED_ROWS, key_col: str | None = None
 ) -> DataFrame:
@@ -114,7 +129,7 @@ def score_quality(
     most ``labelled_rows`` are used, the first in the order of a hash of their
     ids. Empty and NULL texts get a score too; a row without an id is not
     held out and takes no part in training."""
-    held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    held_out = is_held_out(id_col)
     statistics, keys = text_statistics(F.col(text_col)), [key_col] if key_col else []
     measured = cut_lineage(docs.select(F.col(id_col), held_out.alias("held_out"), *(c.alias(n) for n, c in statistics.items()), *keys))
     names = list(statistics)
@@ -122,3 +137,23 @@ def score_quality(
     sample = known.orderBy(F.xxhash64(id_col), *names).limit(labelled_rows)
     score = fit_rules(sample, names, "label").score()
     return measured.select(id_col, "held_out", score.alias("score"), *keys).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def good_documents(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", threshold: float = 0.7, labelled_rows: int = LABELLED_ROWS
+) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``.
+
+    The rules become a filter on the scan, so that no text is moved or stored
+    and rows need no key. They are learnt as in :func:`score_quality`; the
+    sample is drawn from the labels, so that only its few ids are sent to the
+    documents. Every row is judged by its own text, whatever its id."""
+    usable = labels.where(~is_held_out(id_col) & F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("label"))
+    sample = F.broadcast(usable.orderBy(F.xxhash64(id_col), "label").limit(labelled_rows))
+    statistics = text_statistics(F.col(text_col))
+    known = docs.select(id_col, text_col).join(sample, id_col).select(*(c.alias(n) for n, c in statistics.items()), "label")
+    rules = fit_rules(known, list(statistics), "label")
+    # Arrays of one element, so that whatever several statistics or rules read is computed once for a text.
+    measured = F.transform(F.array(text_parts(F.col(text_col))), lambda p: F.struct(*(c.alias(n) for n, c in text_statistics(F.col(text_col), p).items())))
+    score = F.transform(measured, lambda s: rules.score(lambda name: s[name]))[0]
+    return docs.where(score >= threshold)

@@ -152,3 +152,18 @@ def test_operators_on_an_empty_table(spark):
     assert exact_dedup.exact_duplicates(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert quality.score_quality(none, labels).count() == 0
+
+
+def test_good_documents_are_filtered_by_their_own_text(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
+    odd = [(-1, None, 0), (-2, "", 0), (-3, "### $$$ ||| " * 50_000, 0), (None, None, 0)]
+    docs = docs.selectExpr("doc_id", "text", "n_chars AS words").union(spark.createDataFrame(odd, "doc_id long, text string, words long"))
+    good = quality.good_documents(docs, labels)
+    assert good.columns == docs.columns
+    # Without text there is only one verdict, whatever the id.
+    assert good.where("text IS NULL OR text = ''").count() in (0, docs.where("text IS NULL OR text = ''").count())
+    unseen = labels.where(quality.is_held_out("doc_id"))
+    right = unseen.join(good, "doc_id", "left_semi").where("quality = 1").count() + unseen.join(good, "doc_id", "left_anti").where("quality = 0").count()
+    assert right >= 0.95 * unseen.count() > 0
+    assert quality.good_documents(docs.limit(0), labels).isEmpty()
