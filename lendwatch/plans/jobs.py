@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.functions.dates import utc_date
-from lendwatch.plans import approximate, complaints, dashboards, drivers, etl, history, models, pipeline, portfolio, reports, signals, star, views
+from lendwatch.plans import approximate, complaints, dashboards, drivers, etl, history, models, pipeline, portfolio, releases, reports, signals, star, views
 from lendwatch.sources.csv import CSV_WRITE_OPTIONS, read_export
 from lendwatch.sources.published import publish, write_version
 from lendwatch.sources.sinks import replace_table, write_partitioned
@@ -245,6 +245,11 @@ def complaint_trend(spark: SparkSession, base: str) -> DataFrame:
     return dashboards.complaint_trend(complaints_monthly_view(spark, base))
 
 
+def dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Release the datasets of all three dashboards together; their control totals."""
+    return releases.release_dashboards(spark, _inputs(spark, base), shared_path(spark, "dashboards"), delivery_database(base))
+
+
 # -------------------------------------------------------- written outputs
 
 def etl_full_run(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.dates import month_start, parse_feed_date, parse_iso_date, parse_issue_month
@@ -20,7 +20,7 @@ from lendwatch.functions.text import is_missing_marker, null_if_missing
 from lendwatch.operators.cleaning import require_columns, resolve_aliases
 from lendwatch.operators.profiling import long_rows, missing_profile, schema_rows, value_counts
 from lendwatch.operators.quantiles import exact_quantile_list
-from lendwatch.operators.ranking import top_k
+from lendwatch.operators.ranking import preview, top_k
 from lendwatch.plans import etl
 from lendwatch.sources.tables import CPI, DFF, MACRO_VALUE_COLUMNS, RAW_TABLES, UNRATE, RawInputs
 
@@ -269,7 +269,8 @@ def exact_copy_rows(df: DataFrame) -> DataFrame:
 def exploration_report(spark: SparkSession, inputs: RawInputs) -> DataFrame:
     """All pre-modelling profiles in one long table: ``(dataset, section,
     item, value)``, values as text. Sections: ``size``, ``missing_pct``,
-    ``type``, ``date_range``, ``distribution``."""
+    ``type``, ``date_range``, ``distribution``, ``interest_rate`` and
+    ``sample``, a few whole rows of each input."""
     frames = []
     inv = dataset_inventory(inputs)
     frames.append(inv.select("dataset", F.lit("size").alias("section"), F.lit("rows").alias("item"),
@@ -301,4 +302,13 @@ def exploration_report(spark: SparkSession, inputs: RawInputs) -> DataFrame:
     frames.append(long_rows(summary, [(("lit", c), c) for c in summary.columns], ["item", "v"]).select(
         F.lit("loan_book").alias("dataset"), F.lit("interest_rate").alias("section"), "item",
         F.col("v").cast("string").alias("value")))
+    frames += [sample_rows(df, dataset) for dataset, df in inputs.by_name().items()]
     return _union(frames)
+
+
+def sample_rows(df: DataFrame, dataset: str, n: int = 5) -> DataFrame:
+    """``(dataset, section, item, value)``: ``n`` rows as JSON, NULL cells included."""
+    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    numbered = preview(df, n).select(row.alias("value"), F.monotonically_increasing_id().alias("at"))
+    return numbered.select(F.lit(dataset).alias("dataset"), F.lit("sample").alias("section"),
+                           F.concat(F.lit("row "), F.row_number().over(Window.orderBy("at"))).alias("item"), "value")
