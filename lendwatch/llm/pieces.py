@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -188,10 +187,9 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = shared.value.table, shared.value.ids
-        rare = lru_cache(1 << 17)(lambda word: table.numbered(table.merged(word)))
         for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             texts = batch.column(1).to_pylist()
-            ids = [b"".join([known.get(w) or rare(w) for w in words_of(text)]) for text in texts]
+            ids = [b"".join([known.get(w) or table.numbered(table.merged(w)) for w in words_of(text)]) for text in texts]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             values = np.frombuffer(b"".join(ids), np.int32)
             pieces = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
