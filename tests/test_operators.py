@@ -9,7 +9,7 @@ from lendwatch.operators.macro import align_series, monthly_series
 from lendwatch.operators.quantiles import exact_quantiles
 from lendwatch.operators.sketches import heavy_hitters
 from lendwatch.operators.timeseries import ewma, month_over_month
-from lendwatch.operators.upsert import latest_versions
+from lendwatch.operators.upsert import latest_versions, split_repeated
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 7, 50, 3000])
@@ -111,6 +111,16 @@ def test_heavy_hitters_match_brute_force(spark):
     assert got == want
 
 
+def test_only_rows_of_repeated_keys_are_compared_whole(spark):
+    rows = [(i, 1, f"text {i}") for i in range(500)] + [(7, 2, "newer"), (7, 2, None), (9, 0, "older"), (None, 5, "no key")]
+    df = spark.createDataFrame(rows, "complaint_id long, published_at int, body string")
+    alone, repeated = split_repeated(df)
+    assert sorted(r[0] for r in repeated.collect()) == [7, 7, 7, 9, 9]
+    assert alone.count() == 498
+    kept = {r[0]: tuple(r[1:]) for r in latest_versions(df).collect()}
+    assert kept == {i: (1, f"text {i}") for i in range(500)} | {7: (2, "newer")}
+
+
 def test_latest_versions_order_independent(spark):
     schema = "complaint_id long, company_response string, published_at timestamp"
     rows = [(1, "In progress", "2024-01-01 00:00:00"), (1, "Closed", "2024-02-01 00:00:00"),
