@@ -6,6 +6,7 @@ import string
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,13 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 120)}, 200: 200, 201: 200}
 
 
+def test_members_of_a_large_cluster_are_sent_a_bounded_number_of_times(spark):
+    members = spark.createDataFrame([(i, 1) for i in range(200)] + [(i, 2) for i in range(200, 202)], "id long, cluster long")
+    rows_sent = lambda block: pd.DataFrame({"a": [len(block)], "b": [int(block["id"].min() >= 200)]})
+    sent = near_duplicates.link_in_blocks(members, members.select("id"), rows_sent, block_size=2, largest=1000).groupBy("b").sum("a")
+    assert {r[0]: r[1] for r in sent.collect()} == {0: 200 * near_duplicates.BLOCKS, 1: 2}
+
+
 def test_mix_meets_targets_with_whole_documents(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["word"] * rng.randint(0, 60)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(900)]
