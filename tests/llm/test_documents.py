@@ -7,11 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lendwatch.llm import exact_dedup, mixing, near_duplicates, quality
-from lendwatch.llm.frames import connected_components
+from lendwatch.llm.frames import connected_components, short_cuts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int"
 
@@ -92,6 +93,14 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 120)}, 200: 200, 201: 200}
 
 
+def test_dense_groups_are_reduced_to_fewer_links_than_nodes():
+    dense = [{"high": b, "low": a} for first in (0, 100) for a in range(first, first + 60) for b in range(a + 1, first + 60)]
+    batch = pa.RecordBatch.from_pylist(dense)
+    (links,) = short_cuts(iter([batch.slice(0, 1000), batch.slice(1000), batch.slice(0, 0)]))
+    assert sorted(map(tuple, map(dict.values, links.to_pylist()))) == [(b, first) for first in (0, 100) for b in range(first + 1, first + 60)]
+    assert list(short_cuts(iter([batch.slice(0, 0)]))) == []
+
+
 def test_members_of_a_large_cluster_are_sent_a_bounded_number_of_times(spark):
     members = spark.createDataFrame([(i, 1) for i in range(200)] + [(i, 2) for i in range(200, 202)], "id long, cluster long")
     rows_sent = lambda block: pd.DataFrame({"a": [len(block)], "b": [int(block["id"].min() >= 200)]})
