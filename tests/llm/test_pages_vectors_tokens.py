@@ -7,6 +7,7 @@ import time
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -116,6 +117,35 @@ def test_histogram_answers_every_limit(spark):
         assert r["longer_documents"] == sum(n > limit for n in lengths) and r["share_up_to"] == sum(n <= limit for n in lengths) / 5
 
 
+def test_words_are_merged_once_and_give_the_tokenizers_tokens(monkeypatch):
+    encoder, rng = token_lengths.Encoder(), random.Random(1)
+    encoding, merged = encoder.encoding(), []
+
+    class Counting:
+        def encode_ordinary(self, text):
+            merged.append(len(text))
+            return encoding.encode_ordinary(text)
+
+    monkeypatch.setattr(token_lengths.Encoder, "encoding", lambda self: Counting())
+
+    def encoded(texts):
+        parts = encoder.encode_texts(texts)
+        return [tokens[first:last].tolist() for tokens, bounds in parts for first, last in zip(bounds, bounds[1:])]
+
+    signs = [*"ab7é日à!'\n\t\v\r\0", " ", " ", "  ", "'s", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000", "🙂"]
+    texts = [*TEXTS, *("".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(20_000))]
+    want = [encoding.encode_ordinary(t or "") for t in texts]
+    assert encoded(pa.array(texts)) == want and encoded(pa.array(texts)[3:9]) == want[3:9]
+    monkeypatch.setattr(token_lengths, "TEXT_BYTES", 100)
+    assert encoded(pa.array(texts[:500])) == want[:500] and encoded(pa.array([], pa.string())) == []
+
+    monkeypatch.undo()
+    monkeypatch.setattr(token_lengths.Encoder, "encoding", lambda self: Counting())
+    merged.clear()
+    assert encoded(pa.array(["some words come again and again" * 50] * 100)) == [encoding.encode_ordinary("some words come again and again" * 50)] * 100
+    assert sum(merged) < 100
+
+
 def test_training_order_is_a_permutation_of_all_tokens(spark, docs, scratch):
     for n in (1, 2, 5, 1000):
         assert sorted(token_shards.feistel(np.arange(n), n, 3)) == list(range(n))
